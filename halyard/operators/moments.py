@@ -218,3 +218,33 @@ def logit_table(res: LogitResult) -> list[dict]:
 
 def linear_predictor(coef: np.ndarray, exprs: list[Column]) -> Column:
     return sum((F.lit(float(coef[i])) * exprs[i] for i in range(len(exprs))), F.lit(0.0))
+
+
+def gram_of_arrays(df: DataFrame, col: str, dim: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """Row count, column sums and XᵀX of a fixed-length array column, in one pass.
+
+    Each partition reduces its rows with numpy to one (dim + 1)² block, emitted as
+    (cell, value) rows; Spark sums the cells with map-side partial aggregation, so
+    the driver receives (dim + 1)² numbers whatever the row count.
+    """
+    size = dim + 1
+
+    def partial(batches):
+        import pandas as pd
+        acc = np.zeros((size, size))
+        for b in batches:
+            vals = b[col].dropna()
+            if len(vals) == 0:
+                continue
+            x = np.vstack(vals.to_numpy()).astype(np.float64)
+            x = np.hstack([np.ones((x.shape[0], 1)), x])
+            acc += x.T @ x
+        cells = np.nonzero(np.triu(np.ones((size, size))))
+        yield pd.DataFrame({"cell": (cells[0] * size + cells[1]).astype(np.int64), "value": acc[cells]})
+
+    sums = df.select(col).mapInPandas(partial, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("v"))
+    full = np.zeros((size, size))
+    for r in sums.collect():
+        i, j = divmod(int(r["cell"]), size)
+        full[i, j] = full[j, i] = r["v"]
+    return float(full[0, 0]), full[0, 1:], full[1:, 1:]
