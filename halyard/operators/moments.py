@@ -248,3 +248,34 @@ def gram_of_arrays(df: DataFrame, col: str, dim: int) -> tuple[float, np.ndarray
         i, j = divmod(int(r["cell"]), size)
         full[i, j] = full[j, i] = r["v"]
     return float(full[0, 0]), full[0, 1:], full[1:, 1:]
+
+
+def wls_robust(df: DataFrame, y: Column, terms: dict[str, Column], weight: Column) -> tuple[np.ndarray, np.ndarray, int]:
+    """Weighted least squares with the heteroscedasticity-robust (HC0) sandwich covariance.
+
+    Pass one aggregates XᵀWX and XᵀWy; pass two aggregates XᵀW diag(e²) W X with
+    the fitted residuals.  Returns coefficients, covariance and row count.
+    """
+    names = list(terms)
+    k = len(names)
+    design = df.select(y.cast("double").alias("_y"), weight.cast("double").alias("_w"),
+                       *[terms[n].cast("double").alias(f"_x{i}") for i, n in enumerate(names)]).dropna()
+    xs = [F.col(f"_x{i}") for i in range(k)]
+    w, yy = F.col("_w"), F.col("_y")
+    r = design.agg(F.count(F.lit(1)).alias("n"),
+                   *[F.sum(w * xs[i] * xs[j]).alias(f"a{i}_{j}") for i in range(k) for j in range(i, k)],
+                   *[F.sum(w * xs[i] * yy).alias(f"b{i}") for i in range(k)]).collect()[0]
+    a = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            a[i, j] = a[j, i] = r[f"a{i}_{j}"]
+    beta = np.linalg.solve(a, np.array([r[f"b{i}"] for i in range(k)]))
+    e = yy - linear_predictor(beta, xs)
+    r2 = design.agg(*[F.sum(w * w * e * e * xs[i] * xs[j]).alias(f"m{i}_{j}")
+                      for i in range(k) for j in range(i, k)]).collect()[0]
+    meat = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            meat[i, j] = meat[j, i] = r2[f"m{i}_{j}"]
+    bread = np.linalg.inv(a)
+    return beta, bread @ meat @ bread, int(r["n"])
