@@ -141,13 +141,15 @@ class LogitResult:
 
 
 def logistic_fit(df: DataFrame, y: Column, terms: dict[str, Column], max_iter: int = 50, tol: float = 1e-10,
-                 weight: Column | None = None) -> LogitResult:
-    """Unpenalised maximum-likelihood logistic regression by Newton steps (IRLS).
+                 weight: Column | None = None, prior_precision: np.ndarray | None = None) -> LogitResult:
+    """Maximum-likelihood logistic regression by Newton steps (IRLS).
 
     ``terms`` maps term names to expressions and should include the intercept
     as a constant column.  Each step is one aggregate of the gradient and the
     information matrix over the persisted design; step halving guards the
-    likelihood.
+    likelihood.  With ``prior_precision`` (one value per term) the fit is the
+    posterior mode under independent zero-mean normal priors, and ``cov`` is
+    the inverse of the posterior Hessian (the Laplace approximation).
     """
     names = list(terms)
     k = len(names)
@@ -175,7 +177,12 @@ def logistic_fit(df: DataFrame, y: Column, terms: dict[str, Column], max_iter: i
             for i in range(k):
                 for j in range(i, k):
                     h[i, j] = h[j, i] = r[f"h{i}_{j}"]
-            return r["ll"], g, h, r["n"], r["sy"], r["sw"]
+            ll = r["ll"]
+            if prior_precision is not None:
+                ll = ll - 0.5 * float(np.sum(prior_precision * b * b))
+                g = g - prior_precision * b
+                h = h + np.diag(prior_precision)
+            return ll, g, h, r["n"], r["sy"], r["sw"]
 
         ll, g, h, n, sy, sw = step_stats(beta)
         converged, it = False, 0
