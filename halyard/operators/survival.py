@@ -84,55 +84,82 @@ class CoxResult:
 
 
 def _cox_sums(design: DataFrame, beta: np.ndarray, k: int):
-    xs = [F.col(f"_x{i}") for i in range(k)]
-    eta = sum((F.lit(float(beta[i])) * xs[i] for i in range(k)), F.lit(0.0))
-    r = F.exp(eta)
-    ev = F.col("_e") == 1
-    aggs = [F.sum(r).alias("s0"), F.sum(F.when(ev, r).otherwise(0.0)).alias("d0"),
-            F.sum(F.when(ev, eta).otherwise(0.0)).alias("de"), F.count_if(ev).alias("d")]
-    aggs += [F.sum(r * xs[i]).alias(f"s1_{i}") for i in range(k)]
-    aggs += [F.sum(F.when(ev, r * xs[i]).otherwise(0.0)).alias(f"d1_{i}") for i in range(k)]
-    aggs += [F.sum(F.when(ev, xs[i]).otherwise(0.0)).alias(f"dx_{i}") for i in range(k)]
-    aggs += [F.sum(r * xs[i] * xs[j]).alias(f"s2_{i}_{j}") for i in range(k) for j in range(i, k)]
-    aggs += [F.sum(F.when(ev, r * xs[i] * xs[j]).otherwise(0.0)).alias(f"d2_{i}_{j}") for i in range(k) for j in range(i, k)]
-    # One row per distinct time (bounded by the time resolution); ordered on the driver.
-    rows = design.groupBy("_t").agg(*aggs).collect()
-    return sorted(rows, key=lambda r: r["_t"], reverse=True)
-
-
-def _cox_step(rows, k: int, ties: str):
-    """Log-likelihood, score and information from per-time sums (times in descending order)."""
-    r0, r1, r2 = 0.0, np.zeros(k), np.zeros((k, k))
-    ll, g, h = 0.0, np.zeros(k), np.zeros((k, k))
-
-    def mat(row, pref):
-        m = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                m[i, j] = m[j, i] = row[f"{pref}_{i}_{j}"]
+    """Per-distinct-time sums of exp(xβ) weighted 1, x and xxᵀ, over all rows and over events.
+
+    Each partition reduces its rows with numpy to one row per time it holds;
+    Spark then adds those rows per time.  β travels in the task closure, so the
+    plan is the same small aggregate at every Newton step.
+    """
+    iu = [(i, j) for i in range(k) for j in range(i, k)]
+    names = (["s0", "d0", "de", "d"] + [f"s1_{i}" for i in range(k)] + [f"d1_{i}" for i in range(k)]
+             + [f"dx_{i}" for i in range(k)] + [f"s2_{i}_{j}" for i, j in iu] + [f"d2_{i}_{j}" for i, j in iu])
+    b = np.asarray(beta, dtype=float)
+
+    def partial(batches):
+        import pandas as pd
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[[f"_x{i}" for i in range(k)]].to_numpy(dtype=float)
+            e = (pdf["_e"].to_numpy() == 1).astype(float)
+            eta = x @ b
+            r = np.exp(eta)
+            rx = r[:, None] * x
+            rxx = np.stack([rx[:, i] * x[:, j] for i, j in iu], axis=1) if iu else np.zeros((len(x), 0))
+            wide = np.hstack([r[:, None], (r * e)[:, None], (eta * e)[:, None], e[:, None], rx, rx * e[:, None],
+                              x * e[:, None], rxx, rxx * e[:, None]])
+            out = pd.DataFrame(wide, columns=names)
+            out.insert(0, "_t", pdf["_t"].to_numpy())
+            yield out.groupby("_t", as_index=False).sum()
+
+    schema = "_t double, " + ", ".join(f"{n} double" for n in names)
+    per_part = design.select("_t", "_e", *[f"_x{i}" for i in range(k)]) \
+        .withColumn("_t", F.col("_t").cast("double")).mapInPandas(partial, schema)
+    aggs = [F.sum(n).alias(n) for n in names]
+    # One row per distinct time (bounded by the time resolution), moved to the driver through Arrow.
+    pdf = per_part.groupBy("_t").agg(*aggs).toPandas().sort_values("_t", ascending=False)
+    iu = [(i, j) for i in range(k) for j in range(i, k)]
+
+    def sym(pref):
+        m = np.zeros((len(pdf), k, k))
+        for i, j in iu:
+            m[:, i, j] = m[:, j, i] = pdf[f"{pref}_{i}_{j}"].to_numpy(dtype=float)
         return m
 
-    for row in rows:
-        r0 += row["s0"]
-        r1 = r1 + np.array([row[f"s1_{i}"] for i in range(k)])
-        r2 = r2 + mat(row, "s2")
-        d = row["d"]
-        if d == 0:
-            continue
-        d0 = row["d0"]
-        d1 = np.array([row[f"d1_{i}"] for i in range(k)])
-        d2 = mat(row, "d2")
-        ll += row["de"]
-        g += np.array([row[f"dx_{i}"] for i in range(k)])
-        for l_ in range(d):
-            f = l_ / d if ties == "efron" else 0.0
-            a0 = r0 - f * d0
-            a1 = r1 - f * d1
-            a2 = r2 - f * d2
-            ll -= math.log(a0)
-            mean = a1 / a0
-            g -= mean
-            h += a2 / a0 - np.outer(mean, mean)
+    return {
+        "s0": pdf["s0"].to_numpy(dtype=float), "d0": pdf["d0"].to_numpy(dtype=float),
+        "de": pdf["de"].to_numpy(dtype=float), "d": np.rint(pdf["d"].to_numpy(dtype=float)).astype(np.int64),
+        "s1": pdf[[f"s1_{i}" for i in range(k)]].to_numpy(dtype=float).reshape(len(pdf), k),
+        "d1": pdf[[f"d1_{i}" for i in range(k)]].to_numpy(dtype=float).reshape(len(pdf), k),
+        "dx": pdf[[f"dx_{i}" for i in range(k)]].to_numpy(dtype=float).reshape(len(pdf), k),
+        "s2": sym("s2"), "d2": sym("d2"),
+    }
+
+
+def _cox_step(sums, k: int, ties: str):
+    """Log-likelihood, score and information from per-time sums (times in descending order).
+
+    Risk-set sums are running sums over the descending times; each of the d tied
+    events at a time contributes one term, with the Efron fraction l/d of the
+    tied events' own sums removed (0 for Breslow).
+    """
+    r0 = np.cumsum(sums["s0"])
+    r1 = np.cumsum(sums["s1"], axis=0)
+    r2 = np.cumsum(sums["s2"], axis=0)
+    d = sums["d"]
+    at = np.nonzero(d > 0)[0]
+    idx = np.repeat(at, d[at])
+    if ties == "efron":
+        frac = np.concatenate([np.arange(n) / n for n in d[at]]) if len(at) else np.zeros(0)
+    else:
+        frac = np.zeros(len(idx))
+    a0 = r0[idx] - frac * sums["d0"][idx]
+    a1 = r1[idx] - frac[:, None] * sums["d1"][idx]
+    a2 = r2[idx] - frac[:, None, None] * sums["d2"][idx]
+    mean = a1 / a0[:, None]
+    ll = float(sums["de"].sum() - np.log(a0).sum())
+    g = sums["dx"].sum(axis=0) - mean.sum(axis=0)
+    h = (a2 / a0[:, None, None]).sum(axis=0) - np.einsum("ni,nj->ij", mean, mean)
     return ll, g, h
 
 
