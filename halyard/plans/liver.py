@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from halyard.functions import distributions as D
 from halyard.operators import survival as S
-from halyard.operators.ordering import average_ranks, equal_count_groups, ordered_prefix
+from halyard.operators.ordering import average_ranks, equal_count_groups, ordered_prefix, stable_uniform
 from halyard.operators.results import small_frame
 from halyard.session import work_dir
 from halyard.sources.tables import read_table
@@ -421,3 +421,76 @@ def iterative_impute(spark: SparkSession, folder: str, rounds: int = 3) -> DataF
             updates[c] = F.coalesce(F.col(f"_orig_{c}"), pred)
         cur = cur.withColumns(updates).checkpoint()
     return cur.select("ID", *LABS, *[F.col(f"_orig_{c}").isNull().alias(f"{c}_imputed") for c in LABS])
+
+
+FOREST_CATEGORICAL = ["Drug", "Sex", "Ascites", "Hepatomegaly", "Spiders", "Edema", "Stage"]
+
+
+def forest_impute(spark: SparkSession, folder: str, rounds: int = 2, holdout_percent: int = 10,
+                  seed: int = 42) -> DataFrame:
+    """Iterative forest imputation of labs (regression forests) and clinical categories (classification forests).
+
+    Cells start at the column median or mode.  Each round visits the columns from
+    fewest to most missing, fits a forest on the rows where the column is known
+    (other columns, at their current fill, as features) and refills its unknown
+    cells; the table is checkpointed after every round.  A hash-chosen
+    ``holdout_percent`` of the known cells of each column is hidden at the start
+    and imputed like the rest, giving the fill's error: NRMSE (root mean squared
+    error over the variance of the true values) for labs, misclassified share for
+    categories.  The imputed table is not returned; one row per column is.
+    """
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    work_dir(spark)
+    cats = FOREST_CATEGORICAL
+    raw = _raw(spark, folder).select("ID", *LABS, *[F.col(c).cast("string").alias(c) for c in cats])
+    indexed = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep",
+                            stringOrderType="alphabetAsc").fit(raw.dropna(subset=cats, how="all")).transform(raw)
+    # unknown categories map to the extra index; turn them back into missing
+    cols = LABS + [f"{c}_i" for c in cats]
+    base = indexed.select("ID", *LABS, *[F.when(F.col(c).isNotNull(), F.col(f"{c}_i")).alias(f"{c}_i") for c in cats])
+    hide = {c: stable_uniform(seed, "ID", F.lit(c)) * 100 < holdout_percent for c in cols}
+    truth = base.select("ID", *[F.col(c).alias(f"_true_{c}") for c in cols],
+                        *[(F.col(c).isNotNull() & hide[c]).alias(f"_held_{c}") for c in cols])
+    masked = base.select("ID", *[F.when(~hide[c], F.col(c)).alias(c) for c in cols])
+    known = masked.select("ID", *[F.col(c).isNotNull().alias(f"_known_{c}") for c in cols])
+    stats = masked.agg(*[F.median(c).alias(c) for c in LABS], *[F.mode(c, True).alias(c) for c in cols[len(LABS):]]) \
+        .collect()[0]
+    cur = masked.join(known, "ID").select("ID", *[f"_known_{c}" for c in cols],
+                                          *[F.coalesce(F.col(c), F.lit(float(stats[c] or 0.0))).alias(c) for c in cols])
+    cur = cur.checkpoint()
+    n_missing = {c: v for c, v in zip(cols, cur.agg(*[F.count_if(~F.col(f"_known_{c}")) for c in cols]).collect()[0])}
+    order = sorted(cols, key=lambda c: (n_missing[c], c))
+    for _ in range(rounds):
+        for c in order:
+            if n_missing[c] == 0:
+                continue
+            others = [o for o in cols if o != c]
+            data = VectorAssembler(inputCols=others, outputCol="features").transform(cur)
+            if c in LABS:
+                est = RandomForestRegressor(labelCol=c, numTrees=20, maxDepth=8, seed=seed)
+            else:
+                est = RandomForestClassifier(labelCol=c, numTrees=20, maxDepth=8, seed=seed)
+            model = est.fit(data.where(F.col(f"_known_{c}")))
+            cur = model.transform(data).withColumn(c, F.when(F.col(f"_known_{c}"), F.col(c))
+                                                   .otherwise(F.col("prediction"))) \
+                .drop("features", "prediction", "rawPrediction", "probability")
+        cur = cur.checkpoint()
+    scored = cur.join(truth, "ID")
+    rows = []
+    for c in cols:
+        held = scored.where(F.col(f"_held_{c}"))
+        if c in LABS:
+            err = held.agg(F.count(F.lit(1)).alias("n"), F.avg(F.pow(F.col(c) - F.col(f"_true_{c}"), 2)).alias("mse"),
+                           F.var_pop(f"_true_{c}").alias("v")).collect()[0]
+            nrmse = math.sqrt(err["mse"] / err["v"]) if err["n"] and err["v"] else None
+            rows.append(dict(column=c, kind="numeric", n_missing=n_missing[c], n_holdout=err["n"], nrmse=nrmse))
+        else:
+            err = held.agg(F.count(F.lit(1)).alias("n"),
+                           F.avg((F.col(c) != F.col(f"_true_{c}")).cast("double")).alias("pfc")).collect()[0]
+            rows.append(dict(column=c[:-2], kind="categorical", n_missing=n_missing[c], n_holdout=err["n"],
+                             misclassified_share=err["pfc"]))
+    return small_frame(spark, rows, "column string, kind string, n_missing bigint, n_holdout bigint, nrmse double, "
+                                    "misclassified_share double")
