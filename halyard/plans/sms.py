@@ -227,3 +227,60 @@ SELECT label, message, term, tf, idf,
        tf * idf / sqrt(sum(tf * idf * tf * idf) OVER (PARTITION BY label, message)) AS weight
 FROM c JOIN v USING (term)
 """
+
+
+# --- phrases -------------------------------------------------------------------------------------
+
+# Closed-class English words with their part of speech: D determiner, P pronoun, I preposition,
+# C conjunction, V verb (auxiliaries, modals and common message verbs), R adverb.
+LEXICON = {
+    "D": "a an the this that these those my your his her its our their some any no every each all",
+    "P": "i you he she it we they me him us them u ur",
+    "I": "in on at to for with by from of about into over after before under up down out off via",
+    "C": "and or but so if because than when while",
+    "V": ("is am are was were be been being have has had do does did will would can could shall should may "
+          "might must get got go going call text send reply win won claim come know want need see take make let "
+          "tell say think love like meet give stop keep txt"),
+    "R": "not now then very just too also here there again still only soon today tonight",
+}
+
+
+def _lexicon_map() -> Column:
+    pairs = []
+    for tag, words in LEXICON.items():
+        for w in words.split():
+            pairs += [F.lit(w), F.lit(tag)]
+    return F.create_map(*pairs)
+
+
+def tag_token(t: Column, lexicon: Column) -> Column:
+    """Lexicon tag, else a suffix rule: -ing/-ed verbs, -ly adverbs, common adjective endings, else noun."""
+    return F.coalesce(lexicon[t],
+                      F.when(t.rlike("(ing|ed)$") & (F.length(t) > 4), "V")
+                      .when(t.rlike("ly$") & (F.length(t) > 4), "R")
+                      .when(t.rlike("(ous|ful|able|ible|ive|al|ic|less|est)$") & (F.length(t) > 4), "A")
+                      .otherwise("N"))
+
+
+def phrase_counts(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    """Most frequent noun phrases (adjectives then nouns) and verb phrases (a run of verbs, optional
+    adverb and particle) per label, over all rows; each token is tagged from a lexicon and suffix rules."""
+    pairs = distinct_messages(_messages(spark, folder)).withColumn("label", clean_label())
+    lex = _lexicon_map()
+    tokens = ascii_tokens(F.col("message"))
+    tagged = F.concat(F.array_join(F.transform(tokens, lambda t: F.concat(t, F.lit("/"), tag_token(t, lex))), " "),
+                      F.lit(" "))
+    nouns = F.regexp_extract_all(tagged, F.lit(r"((?:[a-z]+/A )*(?:[a-z]+/N )+)"), 1)
+    verbs = F.regexp_extract_all(tagged, F.lit(r"((?:[a-z]+/V )+(?:[a-z]+/R )?(?:(?:up|down|out|off|in|on)/I )?)"), 1)
+
+    def strip(arr: Column) -> Column:
+        return F.transform(arr, lambda s: F.trim(F.regexp_replace(s, "/[A-Z]", "")))
+
+    found = pairs.select("label", "n_rows", F.explode(F.array(
+        F.struct(F.lit("noun").alias("kind"), strip(nouns).alias("ps")),
+        F.struct(F.lit("verb").alias("kind"), strip(verbs).alias("ps")))).alias("k"))
+    phrases = found.select("label", "n_rows", "k.kind", F.explode("k.ps").alias("phrase"))
+    counts = phrases.groupBy("label", "kind", "phrase").agg(F.sum("n_rows").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("label", "kind").orderBy(F.desc("n"), "phrase"))
+    return counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= top) \
+        .select("label", "kind", "rank", "phrase", "n")

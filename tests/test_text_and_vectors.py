@@ -103,3 +103,13 @@ def test_knn_error_matches_brute_force(spark):
             labels, counts = np.unique(yr[order], return_counts=True)
             wrong += int(labels[np.argmax(counts)] != yi)
         assert got.loc[got.k == k, "error"].item() == pytest.approx(wrong / len(yt))
+
+
+def test_phrase_patterns(spark, tmp_path):
+    # Made-up messages for the test.
+    rows = [("ham", "We love beautiful gardens"), ("ham", "We love beautiful gardens"), ("spam", "Call now to win")]
+    spark.createDataFrame(rows, "label string, message string").write.parquet(str(tmp_path / "sms_messages.parquet"))
+    got = {(r["label"], r["kind"], r["phrase"]): r["n"] for r in sms.phrase_counts(spark, str(tmp_path)).collect()}
+    assert got[("ham", "noun", "beautiful gardens")] == 2
+    assert got[("ham", "verb", "love")] == 2
+    assert got[("spam", "verb", "call now")] == 1
