@@ -298,17 +298,41 @@ def account_view(state: DataFrame) -> DataFrame:
                         "s.p.availableMoney", "s.p.cardLast4Digits", "s.p.currentExpDate", "n_txns")
 
 
-def account_latest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Current-state row per account, merged into the account table at ``out_dir``.
-
-    The stored table holds the mergeable state; the whole table is rewritten
-    from (stored state merged with this input) only when the stored state came
-    from another input, so rerunning on the same input is idempotent.
+def upsert_accounts(spark: SparkSession, feed_rows: DataFrame, table_dir: str, batch_key: str) -> DataFrame:
+    """Merge a batch of feed rows into the account table at ``table_dir``, at most once per ``batch_key``.
+
+    The table is a sequence of versions ``version=<n>`` holding the mergeable
+    state; a merge reads the latest version, re-aggregates it with the batch's
+    state and writes the next version, then records ``batch_key`` under
+    ``_merged``.  A batch already recorded is skipped, so reruns are idempotent.
+    Returns the current account rows.
     """
-    state = account_state(_feed(spark, folder))
-    path = output_path(spark, "card_account_state", out_dir)
-    write_table(state, path)
-    return account_view(spark.read.parquet(path))
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(conf)
+    marker = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/_merged/{batch_key}")
+    versions = []
+    if fs.exists(root):
+        versions = sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
+                          if st.getPath().getName().startswith("version="))
+    if not fs.exists(marker):
+        update = account_state(feed_rows)
+        state = merge_account_state(spark.read.parquet(f"{table_dir}/version={versions[-1]}"), update) \
+            if versions else update
+        nxt = (versions[-1] + 1) if versions else 0
+        write_table(state, f"{table_dir}/version={nxt}")
+        fs.mkdirs(marker)
+        versions.append(nxt)
+    return account_view(spark.read.parquet(f"{table_dir}/version={versions[-1]}"))
+
+
+def account_latest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Current-state row per account, merged into the account table kept for this feed folder."""
+    import hashlib
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    table_dir = output_path(spark, f"card_accounts_{key}", out_dir)
+    return upsert_accounts(spark, _feed(spark, folder), table_dir, key)
 
 
 # --- sampling ----------------------------------------------------------------------------------
@@ -553,3 +577,15 @@ WITH s AS (SELECT {_SCORE} AS s, CAST(isFraud AS INTEGER) AS y,
 SELECT CAST(g AS INTEGER) AS risk_group, count(*) AS n, min(s) AS min_score, max(s) AS max_score,
        sum(y) AS n_fraud, avg(y) AS fraud_rate FROM s GROUP BY g
 """
+
+ACCOUNT_LATEST_SQL = """
+WITH p AS (SELECT *, try_strptime(transactionDateTime, '%Y-%m-%dT%H:%M:%S') AS ts FROM card_txns
+           WHERE regexp_full_match(transactionDateTime, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}')),
+r AS (SELECT *, row_number() OVER (PARTITION BY accountNumber
+                                   ORDER BY ts DESC, currentBalance DESC, transactionAmount DESC, merchantName) AS rn,
+             count(*) OVER (PARTITION BY accountNumber) AS n_txns
+      FROM p WHERE ts IS NOT NULL)
+SELECT accountNumber, ts AS last_txn_time, creditLimit, currentBalance, availableMoney, cardLast4Digits,
+       currentExpDate, n_txns
+FROM r WHERE rn = 1
+"""
