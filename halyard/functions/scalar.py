@@ -38,13 +38,13 @@ def _part(c: Column, pattern: str, i: int) -> Column:
 
 
 def parse_iso_timestamp(c) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss`` as a naive timestamp; invalid calendar values give null."""
+    """``yyyy-MM-ddTHH:mm:ss`` as a naive timestamp; invalid calendar values give null.
+
+    The shape is checked with one regular expression; the strict datetime parser
+    then rejects impossible dates and times (such as February 30 or hour 24).
+    """
     c = col_of(c)
-    ok = c.rlike(ISO_TS)
-    value = F.try_make_timestamp_ntz(
-        _part(c, ISO_TS, 1), _part(c, ISO_TS, 2), _part(c, ISO_TS, 3),
-        _part(c, ISO_TS, 4), _part(c, ISO_TS, 5), _part(c, ISO_TS, 6).cast("decimal(16,6)"))
-    return F.when(ok, value)
+    return F.when(c.rlike(ISO_TS), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz"))
 
 
 def parse_iso_date(c) -> Column:
