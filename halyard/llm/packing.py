@@ -13,6 +13,7 @@ Null and empty texts become a lone end token; repeated rows are packed each; no
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -55,39 +56,61 @@ def token_pieces(docs: DataFrame, doc: str, text: str, path: str, capacity: int
     return pieces if keep_ids else pieces.drop("ids")
 
 
-def exact_fill(gap: int, free: np.ndarray) -> list[int]:
-    """One, two or three available lengths that add up to the gap, with the largest possible first; empty if none do."""
-
-    def two(total: int, least: np.ndarray) -> list[int]:
+class Lengths:
+    """How many pieces of each length are free, and in how many ways two free ones add up to each sum."""
+
+    def __init__(self, counts: dict[int, int], capacity: int):
+        self.free, self.pairs = np.zeros(capacity + 1, np.int64), np.zeros(capacity + 1, np.int64)
+        self.capacity = capacity
+        for length, n in counts.items():
+            self.change(length, n)
+
+    def change(self, length: int, n: int) -> None:
+        """Add pieces of a length, or take them away."""
+        before, self.free[length] = self.free[length], self.free[length] + n
+        after = self.free[length]
+        if (before > 0) != (after > 0):
+            others = np.flatnonzero(self.free[: self.capacity - length + 1])
+            self.pairs[length + others[others != length]] += 1 if after else -1
+        if (before > 1) != (after > 1) and 2 * length <= self.capacity:
+            self.pairs[2 * length] += 1 if after > 1 else -1
+
+    def two(self, total: int, left: np.ndarray) -> list[int]:
+        """Two lengths with this sum, the larger as large as possible."""
+        if total < 2 or not self.pairs[total]:
+            return []
         upper = np.arange(total - 1, (total - 1) // 2, -1)
-        fits = (least[upper] > 0) & (least[total - upper] > (upper == total - upper))
-        at = int(fits.argmax()) if len(fits) else 0
-        return [int(upper[at]), int(total - upper[at])] if len(fits) and fits[at] else []
-
-    if free[gap]:
-        return [gap]
-    if pair := two(gap, free):
-        return pair
-    for first in np.flatnonzero(free[: gap - 1])[::-1]:
-        left = free.copy()
-        left[first] -= 1
-        if pair := two(gap - int(first), left):
-            return [int(first), *pair]
-    return []
+        fits = (left[upper] > 0) & (left[total - upper] > (upper == total - upper))
+        at = int(fits.argmax())
+        return [int(upper[at]), int(total - upper[at])] if fits[at] else []
+
+    def exact_fill(self, gap: int, left: np.ndarray) -> list[int]:
+        """One, two or three lengths that add up to the gap, large ones first; ``left`` is what the sequence leaves free."""
+        if left[gap]:
+            return [gap]
+        if pair := self.two(gap, left):
+            return pair
+        first = np.flatnonzero(left[: max(0, gap - 1)])[::-1]
+        for length in first[self.pairs[gap - first] > 0].tolist():
+            left[length] -= 1
+            pair = self.two(gap - length, left)
+            left[length] += 1
+            if pair:
+                return [length, *pair]
+        return []
 
 
 def packing_plan(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
     """Where the pieces of each length go: rows (length, first number, sequence, pieces a sequence, offset)."""
-    free = np.zeros(capacity + 1, np.int64)
-    free[list(counts)] = list(counts.values())
-    used, sequence, runs = np.zeros(capacity + 1, np.int64), 0, []
+    lengths = Lengths(counts, capacity)
+    free, used, sequence, runs = lengths.free, np.zeros(capacity + 1, np.int64), 0, []
     for longest in range(capacity, 0, -1):
         while free[longest]:
             left = free.copy()
             left[longest] -= 1
             chosen, gap = [longest], capacity - longest
             while gap:
-                fitting = exact_fill(gap, left)
+                fitting = lengths.exact_fill(gap, left)
                 if not fitting:
                     below = np.flatnonzero(left[: gap + 1])
                     if not len(below):
@@ -97,13 +120,13 @@ def packing_plan(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray
                     left[length] -= 1
                     gap -= length
                 chosen += fitting
-            lengths, each = np.unique(chosen, return_counts=True)
-            times = int((free[lengths] // each).min())
+            each = Counter(chosen)
+            times = min(int(free[length]) // n for length, n in each.items())
             offset = 0
-            for length, n in zip(lengths.tolist(), each.tolist()):
+            for length, n in each.items():
                 runs.append((length, int(used[length]), sequence, n, offset))
                 used[length] += times * n
-                free[length] -= times * n
+                lengths.change(length, -times * n)
                 offset += n * length
             sequence += times
     return np.array(sorted(runs), np.int64).reshape(-1, 5)

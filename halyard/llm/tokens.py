@@ -14,12 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from halyard.llm.text import bounds_of, split_words, word_codes
+from halyard.llm.text import bounds_of, raw_bytes, split_words, word_codes
 
-#: Distinct words kept in a worker's memory; beyond it the store starts anew.
-WORDS_KEPT = 500_000
-#: Letters that the normaliser keeps as single letters, and marks that form one run after them.
-LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r".,;:!?#$%&*|()\-"
+#: Distinct words kept in a worker's memory; beyond it those met only once are forgotten.
+WORDS_KEPT = 800_000
+#: Letters that the normaliser keeps as single letters, and marks that always form a token of their own after them.
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?#$%&*()-"
 JOINED = 2000
 
 
@@ -28,6 +28,25 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of ``values`` one after the other, and their new bounds."""
+    bounds = bounds_of(sizes)
+    return values[np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds
+
+
+def without_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word in lower case without the marks that follow its last letter, and those marks."""
+    trimmed = pc.ascii_rtrim(words, characters=MARKS)
+    special = pc.match_substring(words, "<|")  # may be a special token, which is case-sensitive
+    whole = pc.or_(special, pc.invert(pc.match_substring_regex(trimmed, f"[{LETTERS}]$")))
+    base = pc.if_else(whole, words, trimmed)
+    length = pc.binary_length(base).to_numpy(zero_copy_only=False)
+    data, bounds = raw_bytes(words)
+    marks, ends = gathered(data, bounds[:-1] + length, np.diff(bounds) - length)
+    marks = pa.Array.from_buffers(pa.string(), len(words), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(marks)])
+    return pc.if_else(special, base, pc.ascii_lower(base)), marks
+
+
 class WordEncoder:
     """Token ids of words, remembered."""
 
@@ -36,49 +55,51 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._reset()
-
-    def _reset(self) -> None:
         self.place: dict[str, int] = {}
-        self.ids, self.bounds = np.zeros(0, np.uint16), np.zeros(1, np.int64)
+        self.ids, self.bounds, self.met = np.zeros(0, np.uint16), np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def _forget(self) -> None:
+        """Keep only words that were met again."""
+        kept = [(word, i) for word, i in self.place.items() if self.met[i] > 1]
+        at = np.array([i for _, i in kept], np.int64)
+        self.ids, bounds = gathered(self.ids, self.bounds[at], np.diff(self.bounds)[at])
+        self.place, self.bounds, self.met = {word: i for i, (word, _) in enumerate(kept)}, bounds, np.ones(len(at), np.int32)
 
     def _add(self, words: pa.Array) -> None:
-        """Encode new words: plain ones joined, as their parts can be counted, others one by one."""
-        plain = pc.match_substring_regex(words, f"^[{LETTERS}]+$").to_numpy(zero_copy_only=False)
-        marked = pc.match_substring_regex(words, f"^[{LETTERS}]+[{MARKS}]+$").to_numpy(zero_copy_only=False)
-        texts = np.array(words.to_pylist(), object)
-        parts, sizes, order = [self.ids], [np.diff(self.bounds)], []
-        simple = np.flatnonzero(plain | marked)
+        """Encode new words: letters only are joined, as each is closed by one token; others go one by one."""
+        plain = pc.match_substring_regex(words, f"^[{LETTERS}]+$")
+        simple, other = words.filter(plain).to_pylist(), words.filter(pc.invert(plain)).to_pylist()
+        parts, sizes = [self.ids], [np.diff(self.bounds)]
         for at in range(0, len(simple), JOINED):
-            chosen = simple[at : at + JOINED]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(texts[chosen])], add_special_tokens=False)[0].ids)
-            ends = np.flatnonzero(self.closes[ids])[np.cumsum(1 + marked[chosen]) - 1] + 1
+            text = " ".join(simple[at : at + JOINED])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
             parts.append(ids.astype(np.uint16))
-            sizes.append(np.diff(ends, prepend=0))
-            order.append(chosen)
-        other = np.flatnonzero(~(plain | marked))
-        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(texts[other].tolist(), add_special_tokens=False)]
+            sizes.append(np.diff(np.flatnonzero(self.closes[ids]), prepend=-1))
+        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
         parts.append(np.array([i for ids in encoded for i in ids], np.uint16))
         sizes.append(np.array([len(ids) for ids in encoded], np.int64))
-        for word in texts[np.concatenate([*order, other])]:
-            self.place[word] = len(self.place)
+        self.place.update(zip(simple + other, range(len(self.place), len(self.place) + len(words))))
         self.ids, self.bounds = np.concatenate(parts), bounds_of(np.concatenate(sizes))
+        self.met = np.concatenate((self.met, np.zeros(len(words), np.int32)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the bounds of each text in it."""
         words, counts = split_words(texts)
         codes, distinct = word_codes(words)
-        names = distinct.to_pylist()
+        part, names = word_codes(pa.concat_arrays(without_marks(distinct)))
+        listed = names.to_pylist()
         if len(self.place) > WORDS_KEPT:
-            self._reset()
-        new = [word not in self.place for word in names]
+            self._forget()
+        new = [word not in self.place for word in listed]
         if any(new):
-            self._add(distinct.filter(pa.array(new)))
-        at = np.fromiter(map(self.place.__getitem__, names), np.int64, len(names))[codes]
-        sizes = (self.bounds[at + 1] - self.bounds[at]) if len(at) else np.zeros(0, np.int64)
-        word_ends = bounds_of(sizes)
-        gather = np.repeat(self.bounds[at] - word_ends[:-1], sizes) + np.arange(word_ends[-1])
-        return self.ids[gather], word_ends[bounds_of(counts)]
+            self._add(names.filter(pa.array(new)))
+        at = np.fromiter(map(self.place.__getitem__, listed), np.int64, len(listed))
+        self.met[at] += 1
+        each = at[part.reshape(2, -1).T.ravel()]
+        ids, bounds = gathered(self.ids, self.bounds[each], np.diff(self.bounds)[each])
+        bounds = bounds[::2]
+        ids, ends = gathered(ids, bounds[:-1][codes], np.diff(bounds)[codes])
+        return ids, ends[bounds_of(counts)]
 
 
 @lru_cache(maxsize=1)

@@ -155,13 +155,9 @@ def test_plan_places_every_piece_once(counts):
 
 
 def test_exact_fill_prefers_few_large_pieces():
-    free = np.zeros(31, np.int64)
-    free[[3, 5, 7, 11]] = [1, 2, 1, 1]
-    assert packing.exact_fill(7, free) == [7]
-    assert packing.exact_fill(16, free) == [11, 5]
-    assert packing.exact_fill(10, free) == [7, 3]
-    assert packing.exact_fill(21, free) == [11, 7, 3]
-    assert packing.exact_fill(30, free) == []
+    lengths = packing.Lengths({3: 1, 5: 2, 7: 1, 11: 1}, 30)
+    wanted = {7: [7], 16: [11, 5], 10: [7, 3], 21: [11, 7, 3], 30: []}
+    assert {gap: lengths.exact_fill(gap, lengths.free) for gap in wanted} == wanted
 
 
 def test_empty_tables(documents, spark):
