@@ -40,11 +40,11 @@ def _part(c: Column, pattern: str, i: int) -> Column:
 def parse_iso_timestamp(c) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` as a naive timestamp; invalid calendar values give null.
 
-    The shape is checked with one regular expression; the strict datetime parser
+    The shape is checked with one regular expression; the cast, which knows no time zone,
     then rejects impossible dates and times (such as February 30 or hour 24).
     """
     c = col_of(c)
-    return F.when(c.rlike(ISO_TS), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz"))
+    return F.when(c.rlike(ISO_TS), c.try_cast("timestamp_ntz"))
 
 
 def parse_iso_date(c) -> Column:

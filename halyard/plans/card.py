@@ -17,7 +17,7 @@ from halyard.operators import ordering, profile
 from halyard.operators.cleaning import cut_fixed, cut_quantiles, duplicate_members, group_mode_fill
 from halyard.operators.evaluation import calibration_table, confusion_report, hosmer_lemeshow
 from halyard.session import output_path
-from halyard.sources.tables import CARD_FEED_COLUMNS, CARD_FEED_SCHEMA, read_card_feed, write_table
+from halyard.sources.tables import CARD_FEED_COLUMNS, CARD_FEED_SCHEMA, files_identity, read_card_feed, write_table
 
 MONEY_COLUMNS = ["transactionAmount", "availableMoney", "currentBalance", "creditLimit"]
 DATE_TEXT_COLUMNS = ["transactionDateTime", "accountOpenDate", "dateOfLastAddressChange", "currentExpDate"]
@@ -249,21 +249,29 @@ def recent_mean(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
         "transactionAmount", "mean_last5")
 
 
+#: Parts of a currency unit that running sums keep exact.
+MICRO = 1_000_000
+
+
 def running_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Running total and share of each account's purchases over time.
 
     Uses the global ordered scan rather than a window per account, so an account
-    holding a large share of rows is split over many tasks.
+    holding a large share of rows is split over many tasks.  Whole units and their
+    millionths are summed apart as whole numbers, so earlier accounts cost no precision.
     """
     df = _feed(spark, folder).withColumn("_ts", parse_iso_timestamp(F.col("transactionDateTime"))) \
         .where((F.col("transactionType") == "PURCHASE") & F.col("_ts").isNotNull()) \
         .select("accountNumber", "_ts", "transactionAmount", "merchantName")
     order = [F.col("accountNumber"), F.col("_ts"), F.col("transactionAmount"), F.col("merchantName")]
-    scanned = ordering.ordered_prefix(df, order, {"amt": F.col("transactionAmount")})
+    whole = F.floor("transactionAmount")
+    parts = {"whole": whole, "micro": F.round((F.col("transactionAmount") - whole) * MICRO)}
+    scanned = ordering.ordered_prefix(df, order, parts)
     starts = scanned.groupBy("accountNumber").agg(
-        F.min("_pos").alias("_p0"), F.min("_before_amt").alias("_a0"), F.sum("transactionAmount").alias("_total"))
+        F.min("_pos").alias("_p0"), F.min_by("_before_whole", "_pos").alias("_w0"), F.min_by("_before_micro", "_pos").alias("_m0"),
+        (F.sum(parts["whole"]) + F.sum(parts["micro"]) / MICRO).alias("_total"))
     j = scanned.join(starts, "accountNumber")
-    running = F.col("_before_amt") - F.col("_a0") + F.col("transactionAmount")
+    running = (F.col("_before_whole") - F.col("_w0") + parts["whole"]) + (F.col("_before_micro") - F.col("_m0") + parts["micro"]) / MICRO
     return j.select("accountNumber", (F.col("_pos") - F.col("_p0") + 1).alias("seq"),
                     F.col("_ts").alias("transactionDateTime"), "transactionAmount",
                     running.alias("running_total"),
@@ -301,36 +309,32 @@ def account_view(state: DataFrame) -> DataFrame:
 def upsert_accounts(spark: SparkSession, feed_rows: DataFrame, table_dir: str, batch_key: str) -> DataFrame:
     """Merge a batch of feed rows into the account table at ``table_dir``, at most once per ``batch_key``.
 
-    The table is a sequence of versions ``version=<n>`` holding the mergeable
-    state; a merge reads the latest version, re-aggregates it with the batch's
-    state and writes the next version, then records ``batch_key`` under
-    ``_merged``.  A batch already recorded is skipped, so reruns are idempotent.
+    The table is a sequence of versions ``version=<n>_batch=<key>`` holding the mergeable
+    state; a merge reads the latest complete version, re-aggregates it with the batch's
+    state and writes the next one.  The name records the batch, so a version and its record
+    appear together: a stop at any point neither loses a batch nor merges it twice.
     Returns the current account rows.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = root.getFileSystem(conf)
-    marker = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/_merged/{batch_key}")
-    versions = []
-    if fs.exists(root):
-        versions = sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
-                          if st.getPath().getName().startswith("version="))
-    if not fs.exists(marker):
-        update = account_state(feed_rows)
-        state = merge_account_state(spark.read.parquet(f"{table_dir}/version={versions[-1]}"), update) \
-            if versions else update
-        nxt = (versions[-1] + 1) if versions else 0
-        write_table(state, f"{table_dir}/version={nxt}")
-        fs.mkdirs(marker)
-        versions.append(nxt)
-    return account_view(spark.read.parquet(f"{table_dir}/version={versions[-1]}"))
+    names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
+    versions = {int(n.split("_batch=")[0].removeprefix("version=")): n for n in names if n.startswith("version=")}
+    complete = {v: n for v, n in versions.items() if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{n}/_SUCCESS"))}
+    latest = complete.get(max(complete, default=-1))
+    if batch_key not in {n.split("_batch=")[1] for n in complete.values()}:
+        state = account_state(feed_rows)
+        if latest:
+            state = merge_account_state(spark.read.parquet(f"{table_dir}/{latest}"), state)
+        latest = f"version={max(versions, default=-1) + 1}_batch={batch_key}"
+        write_table(state, f"{table_dir}/{latest}")
+    return account_view(spark.read.parquet(f"{table_dir}/{latest}"))
 
 
 def account_latest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Current-state row per account, merged into the account table kept for this feed folder."""
-    import hashlib
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    """Current-state row per account, merged into the account table kept for exactly these feed files."""
+    key = files_identity(spark, f"{folder.rstrip('/')}/card_txns.parquet")
     table_dir = output_path(spark, f"card_accounts_{key}", out_dir)
     return upsert_accounts(spark, _feed(spark, folder), table_dir, key)
 

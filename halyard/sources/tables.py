@@ -7,6 +7,7 @@ are Parquet between steps (column pruning and filter pushdown reach the scan).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CARD_FEED_SCHEMA = T.StructType([
@@ -88,3 +89,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.save(path)
+
+
+def files_identity(spark: SparkSession, path: str) -> str:
+    """A name for the files that a path or pattern holds now; it changes with their paths, sizes and times."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    each = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(20,0)")
+    count, total = files.agg(F.count("*"), F.sum(each)).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"

@@ -18,14 +18,12 @@ the checkpoint holds the source offsets.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halyard.functions.scalar import parse_iso_timestamp
 from halyard.session import output_path
-from halyard.sources.tables import CARD_FEED_COLUMNS, CARD_FEED_SCHEMA
+from halyard.sources.tables import CARD_FEED_COLUMNS, CARD_FEED_SCHEMA, files_identity
 
 
 def purchases(feed: DataFrame) -> DataFrame:
@@ -91,11 +89,11 @@ def feed_glob(folder: str) -> str:
 def stream_daily_totals(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Run the stream over the folder's feed until caught up, then return the upserted totals.
 
-    Output and checkpoint folders are named after the source, so rerunning on the
-    same source resumes (nothing new is counted twice) and another source gets its own.
+    Output and checkpoint folders are named after the feed's present files, so rerunning on
+    them resumes (nothing is counted twice), and changed or replaced files start anew.
     """
     source = feed_glob(folder)
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    tag = files_identity(spark, source)
     out_path = output_path(spark, f"card_daily_totals_{tag}", out_dir)
     run(spark, source, out_path, output_path(spark, f"card_daily_totals_{tag}_checkpoint", out_dir))
     return current_totals(spark, out_path)
