@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.llm.lookup import Arrays, answered, blocks, unpack
+from halyard.llm.lookup import Arrays, answered, blocks, unpack, with_answers
 from halyard.llm.text import bounds_of, mix, split_words, word_codes
 
 #: Steps of the histogram for each halving of a probability, the least one told apart, and the rounds of learning.
@@ -63,7 +63,7 @@ def pairs_of(data: Arrays) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(mix(hashes[now] ^ mix(hashes[before] + np.uint64(1))) | np.uint64(1), return_inverse=True)
 
 
-def ask(data: Arrays, _: Arrays) -> Arrays:
+def ask(data: Arrays) -> Arrays:
     """All words and pairs of a block with their counts in training texts."""
     now, _, owner = tokens(data)
     training = ~data[2][owner]
@@ -74,6 +74,13 @@ def ask(data: Arrays, _: Arrays) -> Arrays:
     return [keys[order], counts[order].astype(np.int32)]
 
 
+def totals_of(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each row the sum of the counts of its key."""
+    _, which = np.unique(keys, return_inverse=True)
+    totals = np.bincount(which, counts).astype(np.int64)[which]
+    return totals.astype(np.int32) if totals.max(initial=0) < 2**31 else totals
+
+
 def counted(data: Arrays, answers: Arrays) -> Arrays:
     """For each token: its count, that of its context and that of the pair in all training texts."""
     now, before, _ = tokens(data)
@@ -158,10 +165,10 @@ def scored(docs: DataFrame, doc: str = "doc_id", text: str = "text", folds: int
     """
     held_out = F.crc32(F.coalesce(F.col(doc).cast("string"), F.lit("")).cast("binary")) % folds == 0
     rows = docs.select(F.col(doc).cast("bigint").alias("doc_id"), held_out.alias("held_out"), F.col(text).alias("text"))
-    table = blocks(rows, encode, "words")
+    table = blocks(rows, encode)
     totals = table.select("data").mapInArrow(training_totals, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     vocabulary, total = totals.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    known = answered(table, ask, np.add.reduceat).select("data", "answers")
+    known = with_answers(table, answered(table, ask, totals_of)).drop("block")
     cells = known.mapInArrow(lambda x: deleted_shares(x, total), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     weights = learned_weights(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(float), vocabulary)
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"

@@ -4,6 +4,9 @@ Some operators need a corpus statistic for nearly every word or byte of every te
 more than the texts themselves. Here documents are gathered into blocks of bounded size; a block asks once for each
 distinct 64-bit key, the keys travel as sorted packed arrays, and the answers return in the same order. A key
 that stands in every block costs one entry a block, so frequent keys burden no task.
+
+Every block sends one packed row to each range of keys, and there are as many ranges as blocks. For inputs of many
+terabytes, raise ``BLOCK_BYTES`` with the memory of the executors to keep the number of these rows low.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from halyard.llm.tables import stored
+from halyard.llm.tables import stored_by
 from halyard.llm.text import slices
 
 BLOCK_BYTES = 8 << 20
@@ -44,8 +47,11 @@ def unpack(data: bytes) -> Arrays:
     return arrays
 
 
-def blocks(docs: DataFrame, encode: Callable[[pa.RecordBatch], Arrays], name: str) -> DataFrame:
-    """(block, data): what ``encode`` keeps of each run of documents; docs has the text as its last column."""
+def blocks(docs: DataFrame, encode: Callable[[pa.RecordBatch], Arrays]) -> DataFrame:
+    """(block, data): what ``encode`` keeps of each run of documents; docs has the text as its last column.
+
+    The blocks are written once and bucketed by name, so that answers are brought to them without moving them again.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,49 +62,45 @@ def blocks(docs: DataFrame, encode: Callable[[pa.RecordBatch], Arrays], name: st
                 block = int.from_bytes(os.urandom(8), "little") >> 1  # a lasting name, as the table is written once
                 yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([pack(encode(rows))], pa.binary())], ["block", "data"])
 
-    return stored(docs.mapInArrow(gather, "block bigint, data binary"), name)
+    return stored_by(docs.mapInArrow(gather, "block bigint, data binary"), "block")
 
 
-def answered(table: DataFrame, ask: Callable[[Arrays, Arrays], Arrays], combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """The blocks with a column ``answers``: for each key that ``ask`` returns, its values combined over all blocks.
+def answered(table: DataFrame, ask: Callable[..., Arrays], settle: Callable[..., np.ndarray], *earlier: DataFrame) -> DataFrame:
+    """(block, answers): one answer for each row that a block asks for, found among the rows of all blocks.
 
-    ``ask`` gets a block's data and its earlier answers and returns sorted distinct keys and their values; ``combine`` gets
-    values in the order of their keys and where each key begins, like ``numpy.add.reduceat``.
+    ``ask`` gets a block's data and its answers to earlier questions and returns rows as arrays, the first of which holds
+    sorted 64-bit keys. ``settle`` gets all rows of a range of keys, in any order, and returns their answers.
     """
-    groups = 1 << max(0, int(np.ceil(np.log2(max(1, table.count() * 25)))) - 3)
-    shift = np.uint64(64 - int(np.log2(groups))) if groups > 1 else None
-    earlier = "answers" in table.columns
+    bits = int(np.ceil(np.log2(max(1, table.count()))))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                before = unpack(batch.column("answers")[row].as_py()) if earlier else []
-                keys, values = ask(unpack(batch.column("data")[row].as_py()), before)
-                group = (keys >> shift).astype(np.int64) if shift is not None else np.zeros(len(keys), np.int64)
-                edges = np.searchsorted(group, np.arange(groups + 1))
-                packed = [pack([np.diff(keys[a:b], prepend=np.uint64(0)), values[a:b]]) for a, b in zip(edges[:-1], edges[1:])]
-                block = pa.array([batch.column("block")[row].as_py()] * groups, pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(groups)), block, pa.array(packed, pa.binary())], ["part", "block", "asked"])
-
-    def settle(rows: pa.Table) -> pa.Table:
+            for block, *data in zip(*batch.columns):
+                keys, *values = ask(*(unpack(x.as_py()) for x in data))
+                edges = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(2**bits + 1)) if bits else [0, len(keys)]
+                packed = [pack([np.diff(keys[a:b], prepend=np.uint64(0)), *(v[a:b] for v in values)]) for a, b in zip(edges[:-1], edges[1:])]
+                names = pa.array([block.as_py()] * len(packed), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(packed)), pa.int64()), names, pa.array(packed, pa.binary())], ["part", "block", "asked"])
+
+    def tell(rows: pa.Table) -> pa.Table:
         parts = [unpack(x.as_py()) for x in rows.column("asked")]
-        keys = np.concatenate([np.cumsum(k, dtype=np.uint64) for k, _ in parts])
-        values = np.concatenate([v for _, v in parts])
-        order = np.argsort(keys, kind="stable")
-        first = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1]))) if len(keys) else np.zeros(0, np.int64)
-        result = np.empty_like(values)
-        if len(keys):
-            sizes = np.diff(np.append(first, len(keys)))
-            result[order] = np.repeat(combine(values[order], first), sizes)
-        edges = np.cumsum([0] + [len(k) for k, _ in parts])
-        told = pa.array([pack([result[a:b]]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())
+        keys = np.concatenate([np.cumsum(k, dtype=np.uint64) for k, *_ in parts])
+        answers = settle(keys, *(np.concatenate(v) for v in list(zip(*parts))[1:]))
+        edges = np.cumsum([0] + [len(k) for k, *_ in parts])
+        told = pa.array([pack([answers[a:b]]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())
         return pa.table([rows.column("part"), rows.column("block"), told], ["part", "block", "told"])
 
     def gather(rows: pa.Table) -> pa.Table:
         parts = [unpack(x.as_py())[0] for x in rows.sort_by("part").column("told")]
         return pa.table([rows.column("block").slice(0, 1), pa.array([pack([np.concatenate(parts)])], pa.binary())], ["block", "answers"])
 
-    asked = table.mapInArrow(deal, "part bigint, block bigint, asked binary")
-    told = asked.groupBy("part").applyInArrow(settle, "part bigint, block bigint, told binary")
-    answers = told.groupBy("block").applyInArrow(gather, "block bigint, answers binary")
-    return stored(table.select("block", "data").join(answers, "block"), "answered")
+    asked = with_answers(table, *earlier).mapInArrow(deal, "part bigint, block bigint, asked binary")
+    told = asked.groupBy("part").applyInArrow(tell, "part bigint, block bigint, told binary")
+    return stored_by(told.groupBy("block").applyInArrow(gather, "block bigint, answers binary"), "block")
+
+
+def with_answers(table: DataFrame, *answers: DataFrame) -> DataFrame:
+    """The blocks with a further column for each table of answers."""
+    for i, own in enumerate(answers):
+        table = table.join(own.withColumnRenamed("answers", f"answers_{i}").hint("merge"), "block")
+    return table

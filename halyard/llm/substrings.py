@@ -3,11 +3,12 @@
 Every byte that lies in a 50-byte string which also starts in a document with a smaller id is removed. Comparing all
 such strings at once would take many times the corpus. Texts are therefore parsed into phrases first: a rolling hash
 runs over each string's 24-byte parts, and the part with the smallest hash is the trigger of the string. Consecutive
-strings with the same trigger form a phrase, and equal strings always have equal triggers. A first lookup finds the
-triggers that stand in several documents; only strings in such phrases are looked up themselves.
+strings with the same trigger form a phrase, and equal strings always have equal triggers. A first lookup compares
+whole phrases. Only where documents differ within a shared trigger does a second one compare single strings, and then
+only those of the first document with each phrase.
 
 Matches never cross texts and are judged on the input. Null and empty texts have no bytes. A document without an id
-neither loses bytes nor takes any from others; rows that share an id are one document. Ids lie below 2**62.
+neither loses bytes nor takes any from others; rows that share an id are one document.
 """
 
 from __future__ import annotations
@@ -20,10 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.llm.lookup import Arrays, answered, blocks, unpack
-from halyard.llm.text import mix, raw_bytes
+from halyard.llm.lookup import Arrays, answered, blocks, unpack, with_answers
+from halyard.llm.text import bounds_of, mix, raw_bytes
 
 SIZE, TRIGGER = 50, 24
+WIDTH = SIZE - TRIGGER + 1
+#: Bytes that are hashed at a time; larger arrays cost more in fresh memory than in work.
+STEP = 1 << 18
+#: Answers for a phrase: a smaller document has it; its strings have to be compared one by one.
+REPEATED, OPEN = 1, 2
 
 
 def encode(rows: pa.RecordBatch) -> Arrays:
@@ -39,77 +45,132 @@ def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def strings(data: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, document, trigger and hash of every 50-byte string of the texts with an id."""
-    ids, known, bounds, text = data
-    n = len(text) - SIZE + 1
-    if n <= 0:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
-    eight = mix(np.ndarray(len(text) - 7, "<u8", text.tobytes(), strides=(1,)))
-    sixteen = joined(eight[:-8], eight[8:])
-    part = joined(sixteen[:-8], eight[16:])
-    least, span, width = part, 1, SIZE - TRIGGER + 1
-    while span < width:  # smallest hash of the next `width` parts
-        step = min(span, width - span)
-        least = np.minimum(least[: len(least) - step], least[step:])
-        span += step
-    long = joined(sixteen[:-16], sixteen[16:])
-    whole = joined(joined(long[:n], sixteen[32 : 32 + n]), eight[42 : 42 + n])
-    owner = np.repeat(np.arange(len(ids)), np.diff(bounds))
-    start = np.flatnonzero((owner[:n] == owner[SIZE - 1 :]) & known[owner[:n]])
-    return start, ids[owner[start]], least[start], whole[start]
+def eights(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as numbers."""
+    return np.ndarray(max(0, len(text) - 7), "<u8", text.tobytes(), strides=(1,))
 
 
-def least_documents(keys: np.ndarray, docs: np.ndarray) -> Arrays:
-    """Distinct keys, with twice the smallest document of each, plus one if it stands in several."""
-    order = np.argsort(keys, kind="stable")
-    keys, docs = keys[order], docs[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    return [keys[first], several(docs * 2, first)]
+def triggers(text: np.ndarray) -> np.ndarray:
+    """The trigger of the string that starts at each place."""
+    eight = mix(eights(text))
+    least, span = joined(joined(eight[:-16], eight[8:-8]), eight[16:]), 1
+    while span < WIDTH:  # smallest hash of the next parts
+        step = min(span, WIDTH - span)
+        least = np.minimum(least[: len(least) - step], least[step:])
+        span += step
+    return least
 
 
-def several(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Combine such values of the same key."""
-    if not len(first):
-        return values[:0]
-    low, high = np.minimum.reduceat(values >> 1, first), np.maximum.reduceat(values >> 1, first)
-    return low * 2 + (np.maximum.reduceat(values & 1, first) | (low != high))
+def string_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of the 50-byte strings at the given places; words are those of ``eights``."""
+    total = np.zeros(len(starts), np.uint64)
+    for at in (*range(0, SIZE - 8, 8), SIZE - 8):
+        total = joined(total, mix(words[starts + at]))
+    return total
 
 
-def ask_triggers(data: Arrays, _: Arrays) -> Arrays:
-    _, docs, trigger, _ = strings(data)
-    new = np.concatenate(([True], (trigger[1:] != trigger[:-1]) | (docs[1:] != docs[:-1])))[: len(docs)]
-    return least_documents(trigger[new], docs[new])
+def phrases(data: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First string, number of strings, document, trigger and hash of every phrase of the texts with an id."""
+    ids, known, bounds, text = data
+    whole = np.zeros(len(text) + 1, bool)  # places where a string of a text with an id starts
+    for a, b in zip(bounds[:-1][known], bounds[1:][known]):
+        whole[a : max(a, b - SIZE + 1)] = True
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
+    for at in range(0, len(text) - SIZE + 1, STEP):
+        part = text[at : at + STEP + SIZE - 1]
+        start = np.flatnonzero(whole[at : at + len(part) - SIZE + 1])
+        if not len(start):
+            continue
+        trigger = triggers(part)[start]
+        new = np.concatenate(([True], (trigger[1:] != trigger[:-1]) | (np.diff(start) != 1)))
+        run = np.flatnonzero(new)
+        new |= (np.arange(len(start)) - run[np.cumsum(new) - 1]) % WIDTH == 0  # first and last string cover a phrase
+        first = np.flatnonzero(new)
+        size = np.diff(np.append(first, len(start)))
+        words = eights(part)
+        ends = string_hashes(words, start[first + size - 1]) + size.astype(np.uint64)
+        found.append((start[first] + at, size, trigger[first], mix(string_hashes(words, start[first]) ^ mix(ends))))
+    start, size, trigger, digest = map(np.concatenate, zip(*found))
+    return start, size, ids[np.searchsorted(bounds, start, side="right") - 1], trigger, digest
+
+
+def groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the rows by their columns, and which of them begin a new value of all columns but the last."""
+    order = np.lexsort(columns[::-1])
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([c[order][1:] != c[order][:-1] for c in columns[:-1]], axis=0)
+    return order, new
+
+
+def first_holders(*columns: np.ndarray) -> tuple[Arrays, np.ndarray, np.ndarray]:
+    """Distinct values with their smallest document (the last column), which of them each row has, and rows of later ones."""
+    order, new = groups(*columns)
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    distinct = [c[order[new]] for c in columns]
+    return distinct, which, columns[-1] > distinct[-1][which]
+
+
+def ask_phrases(data: Arrays) -> Arrays:
+    _, _, docs, trigger, digest = phrases(data)
+    return first_holders(trigger, digest, docs)[0]
+
+
+def settle_phrases(trigger: np.ndarray, digest: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the phrase; if not, whether others have its trigger in other phrases."""
+    answers = np.zeros(len(docs), np.uint8)
+    if len(docs):
+        order, new = groups(trigger, digest, docs)
+        own = docs[order]
+        later = own > own[new][np.cumsum(new) - 1]
+        begins = np.concatenate(([True], trigger[order][1:] != trigger[order][:-1]))
+        first = np.flatnonzero(begins)
+        differs = (np.add.reduceat(new.astype(np.int64), first) > 1)[np.cumsum(begins) - 1]
+        answers[order] = np.where(later, REPEATED, np.where(differs, OPEN, 0))
+    return answers
+
+
+def open_strings(data: Arrays, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Strings of repeated phrases; start, hash and document of those that have to be compared."""
+    start, size, docs, trigger, digest = phrases(data)
+    _, which, later = first_holders(trigger, digest, docs)
+    told = np.where(later, REPEATED, answers[which])
+
+    def strings(chosen: np.ndarray) -> np.ndarray:
+        return np.repeat(start[chosen] - bounds_of(size[chosen])[:-1], size[chosen]) + np.arange(size[chosen].sum())
+
+    compared = strings(told == OPEN)
+    return strings(told == REPEATED), compared, string_hashes(eights(data[3]), compared), np.repeat(docs[told == OPEN], size[told == OPEN])
 
 
-def shared_strings(data: Arrays, triggers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, document and hash of the strings whose trigger stands in several documents."""
-    start, docs, trigger, whole = strings(data)
-    shared = (triggers[np.searchsorted(np.unique(trigger), trigger)] & 1).astype(bool) if len(trigger) else np.zeros(0, bool)
-    return start[shared], docs[shared], whole[shared]
+def ask_strings(data: Arrays, answers: Arrays) -> Arrays:
+    _, _, whole, docs = open_strings(data, answers[0])
+    return first_holders(whole, docs)[0]
 
 
-def ask_strings(data: Arrays, answers: Arrays) -> Arrays:
-    _, docs, whole = shared_strings(data, answers[0])
-    return least_documents(whole, docs)
+def settle_strings(whole: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the string."""
+    return first_holders(whole, docs)[2].astype(np.uint8)
 
 
-def repeated_bytes(data: Arrays, triggers: np.ndarray, found: np.ndarray) -> np.ndarray:
+def repeated_bytes(data: Arrays, answers: np.ndarray, found: np.ndarray) -> np.ndarray:
     """Which bytes of a block lie in a string that a smaller document has."""
-    start, docs, whole = shared_strings(data, triggers)
-    hit = start[(found[np.searchsorted(np.unique(whole), whole)] >> 1) < docs] if len(whole) else start
-    change = np.zeros(len(data[3]) + 1, np.int64)
-    change[hit] += 1
-    change[hit + SIZE] -= 1
+    hits, start, whole, docs = open_strings(data, answers)
+    _, which, later = first_holders(whole, docs)
+    change = np.zeros(len(data[3]) + 1, np.int32)
+    for own in (hits, start[later | found[which].astype(bool)]):
+        change[own] += 1
+        change[own + SIZE] -= 1
     return np.cumsum(change[:-1]) > 0
 
 
 def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each text: what was removed and what is left."""
     for batch in batches:
-        for row in batch.to_pylist():
-            ids, known, bounds, text = data = unpack(row["data"])
-            gone = repeated_bytes(data, unpack(row["triggers"])[0], unpack(row["answers"])[0])
+        for packed in zip(*batch.columns):
+            data, (answers,), (found,) = (unpack(x.as_py()) for x in packed)
+            ids, known, bounds, text = data
+            gone = repeated_bytes(data, answers, found)
             before = np.concatenate(([0], np.cumsum(gone)))
             begins = gone & ~np.concatenate(([False], gone[:-1]))[: len(gone)]
             begins[bounds[:-1][np.diff(bounds) > 0]] = gone[bounds[:-1][np.diff(bounds) > 0]]
@@ -121,11 +182,10 @@ def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_substrings(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row; kept holds the remaining bytes."""
-    table = blocks(docs.select(F.col(doc).cast("bigint").alias("doc_id"), F.col(text).alias("text")), encode, "bytes")
-    triggers = answered(table, ask_triggers, several)
-    found = answered(triggers, ask_strings, several)
-    both = found.join(triggers.select("block", F.col("answers").alias("triggers")), "block")
-    return both.mapInArrow(results, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    table = blocks(docs.select(F.col(doc).cast("bigint").alias("doc_id"), F.col(text).alias("text")), encode)
+    shared = answered(table, ask_phrases, settle_phrases)
+    found = answered(table, ask_strings, settle_strings, shared)
+    return with_answers(table, shared, found).drop("block").mapInArrow(results, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def document_substrings(spark: SparkSession, folder: str) -> DataFrame:

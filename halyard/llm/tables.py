@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from halyard.session import unique_path
@@ -15,3 +17,19 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = unique_path(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def stored_by(table: DataFrame, key: str) -> DataFrame:
+    """The same, bucketed by a column: joins and groupings on it then read the table without a shuffle.
+
+    The catalog's entry goes at once; the files stay, as the result reads them.
+    """
+    spark = table.sparkSession
+    path = unique_path(spark, "buckets")
+    name = "buckets_" + uuid.uuid4().hex
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table.write.bucketBy(buckets, key).option("path", path).format("parquet").saveAsTable(name)
+    held = spark.table(name)
+    held.schema  # resolves the files before the entry goes
+    spark.sql(f"DROP TABLE {name}")
+    return held
