@@ -130,21 +130,18 @@ def settle_phrases(trigger: np.ndarray, digest: np.ndarray, docs: np.ndarray) ->
     return answers
 
 
-def open_strings(data: Arrays, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Strings of repeated phrases; start, hash and document of those that have to be compared."""
+def open_strings(data: Arrays, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and last string of all repeated phrases; start, hash and document of the strings that have to be compared."""
     start, size, docs, trigger, digest = phrases(data)
     _, which, later = first_holders(trigger, digest, docs)
     told = np.where(later, REPEATED, answers[which])
-
-    def strings(chosen: np.ndarray) -> np.ndarray:
-        return np.repeat(start[chosen] - bounds_of(size[chosen])[:-1], size[chosen]) + np.arange(size[chosen].sum())
-
-    compared = strings(told == OPEN)
-    return strings(told == REPEATED), compared, string_hashes(eights(data[3]), compared), np.repeat(docs[told == OPEN], size[told == OPEN])
+    gone, held = told == REPEATED, told == OPEN
+    compared = np.repeat(start[held] - bounds_of(size[held])[:-1], size[held]) + np.arange(size[held].sum())
+    return start[gone], (start + size - 1)[gone], compared, string_hashes(eights(data[3]), compared), np.repeat(docs[held], size[held])
 
 
 def ask_strings(data: Arrays, answers: Arrays) -> Arrays:
-    _, _, whole, docs = open_strings(data, answers[0])
+    *_, whole, docs = open_strings(data, answers[0])
     return first_holders(whole, docs)[0]
 
 
@@ -155,13 +152,14 @@ def settle_strings(whole: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def repeated_bytes(data: Arrays, answers: np.ndarray, found: np.ndarray) -> np.ndarray:
     """Which bytes of a block lie in a string that a smaller document has."""
-    hits, start, whole, docs = open_strings(data, answers)
+    first, last, start, whole, docs = open_strings(data, answers)
     _, which, later = first_holders(whole, docs)
-    change = np.zeros(len(data[3]) + 1, np.int32)
-    for own in (hits, start[later | found[which].astype(bool)]):
-        change[own] += 1
-        change[own + SIZE] -= 1
-    return np.cumsum(change[:-1]) > 0
+    hits = start[later | found[which].astype(bool)]
+    change = np.zeros(len(data[3]) + 1, np.int8)  # a place begins and ends at most two runs, and at most 51 overlap
+    for begins, ends in ((first, last), (hits, hits)):
+        change[begins] += 1
+        change[ends + SIZE] -= 1
+    return np.cumsum(change[:-1], dtype=np.int8) > 0
 
 
 def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,12 +169,11 @@ def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, (answers,), (found,) = (unpack(x.as_py()) for x in packed)
             ids, known, bounds, text = data
             gone = repeated_bytes(data, answers, found)
-            before = np.concatenate(([0], np.cumsum(gone)))
-            begins = gone & ~np.concatenate(([False], gone[:-1]))[: len(gone)]
-            begins[bounds[:-1][np.diff(bounds) > 0]] = gone[bounds[:-1][np.diff(bounds) > 0]]
-            runs = np.concatenate(([0], np.cumsum(begins)))
-            left = [text[a:b][~gone[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            columns = [pa.array(ids, mask=~known), pa.array(np.diff(bounds)), pa.array(np.diff(before[bounds])), pa.array(np.diff(runs[bounds])), pa.array(left, pa.binary())]
+            own = [gone[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+            removed = [np.count_nonzero(g) for g in own]
+            spans = [np.count_nonzero(g[1:] > g[:-1]) + int(g[:1].sum()) for g in own]
+            left = [text[a:b][~g].tobytes() for a, b, g in zip(bounds[:-1], bounds[1:], own)]
+            columns = [pa.array(ids, mask=~known), pa.array(np.diff(bounds)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(left, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
