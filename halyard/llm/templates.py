@@ -18,12 +18,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halyard.llm.tables import stored
-from halyard.llm.text import bounds_of, by_slice, mix, split_words, word_codes
+from halyard.llm.text import bounds_of, by_slice, mix, raw_bytes, slices, word_bounds, word_hashes
 
 LEADING = 3
 LEAST_TOKENS, LEAST_DOCUMENTS = 4, 10
@@ -36,17 +35,17 @@ LINE = pa.struct([("leaf", pa.int64()), ("line", pa.int64()), ("around", pa.int6
 LINES_SQL = "array<struct<leaf:bigint,line:bigint,around:bigint,tokens:array<int>>>"
 
 
-def parse(texts: pa.Array, with_tokens: bool = True) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """All lines of the texts, the text that each belongs to, and their token counts and hashes."""
-    lists = pc.split_pattern(texts, "\n")
-    lines = lists.flatten()
-    owner = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
-    words, counts = split_words(lines)
-    codes, distinct = word_codes(words)
-    digits = pc.match_substring_regex(distinct, "[0-9]").to_numpy(zero_copy_only=False)
-    digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(w) for w in distinct.to_pylist()), np.uint64, len(distinct))
-    return lines, owner, counts, np.where(digits, np.uint64(1), hashes)[codes]
+def parse(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text that each line belongs to, the token count of each line, and the hashes of all tokens."""
+    data, bounds = raw_bytes(texts)
+    breaks = np.flatnonzero(data == 10)
+    owner = np.sort(np.concatenate((np.arange(len(texts)), np.searchsorted(bounds, breaks, side="right") - 1)))
+    begins = np.sort(np.concatenate((bounds[:-1], breaks + 1)), kind="stable")
+    starts, ends = word_bounds(data, bounds)
+    counts = np.diff(np.append(np.searchsorted(starts, begins), len(starts)))
+    tokens = word_hashes(data, starts, ends)
+    tokens[np.searchsorted(starts, np.flatnonzero((data >= 48) & (data <= 57)), side="right") - 1] = 1  # those with a digit
+    return owner, counts, tokens
 
 
 def line_hashes(counts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +62,7 @@ def line_hashes(counts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.
 
 def parsed_lines(texts: pa.Array) -> pa.Array:
     """The distinct lines of each text that are long enough, with leaf, identity, surrounding and tokens."""
-    _, owner, counts, tokens = parse(texts)
+    owner, counts, tokens = parse(texts)
     leaf, line = line_hashes(counts, tokens)
     order = np.lexsort((line, -counts, owner))
     first = np.searchsorted(owner[order], np.arange(len(texts)))
@@ -73,9 +72,9 @@ def parsed_lines(texts: pa.Array) -> pa.Array:
     rows, at = np.unique(owner[order][differs], return_index=True)
     second[rows] = line[order][differs[at]]
     around = np.where(line == longest[owner], second[owner], longest[owner])
-    keys = np.stack([owner, line], axis=1)
-    _, unique = np.unique(keys, axis=0, return_index=True)
-    chosen = unique[counts[unique] >= LEAST_TOKENS]
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(owner[order]) != 0) | (np.diff(line[order]) != 0)
+    chosen = order[new & (counts[order] >= LEAST_TOKENS)]
     bounds = bounds_of(counts)
     sizes = counts[chosen]
     gather = np.repeat(bounds[:-1][chosen] - bounds_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
@@ -122,16 +121,15 @@ def recurring_lines(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) ->
 
 def remove_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     """The texts without the lines of the given identities; null if no line with a token is left."""
-    lines, owner, counts, tokens = parse(texts)
+    owner, counts, tokens = parse(texts)
     _, line = line_hashes(counts, tokens)
-    sizes = pc.fill_null(pc.list_value_length(dropped), 0).to_numpy(zero_copy_only=False)
-    chosen = np.stack([np.repeat(np.arange(len(texts)), sizes), dropped.flatten().to_numpy(zero_copy_only=False)], axis=1)
-    marks = set(map(tuple, chosen.tolist()))
-    stays = np.array([key not in marks for key in zip(owner.tolist(), line.tolist())], bool)
+    within = lambda rows, lines: mix(rows) ^ lines.view(np.uint64)
+    marked = np.repeat(np.arange(len(texts)), pc.list_value_length(dropped).to_numpy(zero_copy_only=False))
+    stays = ~np.isin(within(owner, line), within(marked, dropped.flatten().to_numpy(zero_copy_only=False)))
     left = np.bincount(owner[stays & (counts > 0)], minlength=len(texts)) > 0
     ends = bounds_of(np.bincount(owner[stays], minlength=len(texts)))
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lines.filter(pa.array(stays))), "\n")
-    return pc.if_else(pa.array(left), joined, pa.scalar(None, pa.string()))
+    lines = pc.split_pattern(texts, "\n").flatten().filter(pa.array(stays))
+    return pc.if_else(pa.array(left), pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lines), "\n"), pa.scalar(None, pa.string()))
 
 
 def line_report(docs: DataFrame, text: str = "text", least_documents: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
@@ -148,14 +146,20 @@ def without_templates(docs: DataFrame, text: str = "text", least_documents: int
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, dropped: pa.Array) -> pa.Array:
-        return remove_lines(texts, dropped)
+        parts, at = [pa.array([], pa.string())], 0
+        for part in slices(texts):
+            parts.append(remove_lines(part, dropped.slice(at, len(part))))
+            at += len(part)
+        return pa.concat_arrays(parts)
 
     _, found = line_report(docs, text, least_documents)
     names = docs.columns
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.xxhash64(text).alias("text_key"))
     joined = rows.join(found, "text_key", "left")
     own = F.col("row")[text]
-    new_text = F.when(F.col("dropped").isNull(), own).otherwise(cut.asNondeterministic()(F.coalesce(own, F.lit("")), F.coalesce("dropped", F.array().cast("array<bigint>"))))
+    touched = F.when(F.col("dropped").isNotNull(), own)  # only these texts are handed to Python
+    shorter = cut.asNondeterministic()(touched, F.coalesce("dropped", F.array().cast("array<bigint>")))
+    new_text = F.when(F.col("dropped").isNull(), own).otherwise(shorter)
     result = joined.select("row", new_text.alias("left")).where(own.isNull() | F.col("left").isNotNull())
     return result.select(*[F.col("left").alias(c) if c == text else F.col("row")[c].alias(c) for c in names])
 

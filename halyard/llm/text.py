@@ -10,8 +10,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 4 << 20
+#: Bytes of a word that are hashed eight at a time for all words together; longer words are hashed one by one.
+LONG_WORD = 64
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -71,3 +74,27 @@ def mix(values: np.ndarray) -> np.ndarray:
     for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53)):
         x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
     return x ^ (x >> np.uint64(33))
+
+
+def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word and the byte after its last, for texts with the given bounds."""
+    inner = (data != 32) & ((data < 9) | (data > 13))
+    before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
+    before[1:], after[:-1] = inner[:-1], inner[1:]
+    full = bounds[:-1][np.diff(bounds) > 0]
+    before[full], after[full[1:] - 1] = False, False
+    return np.flatnonzero(inner & ~before), np.flatnonzero(inner & ~after) + 1
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each word."""
+    eight = np.ndarray(len(data), "<u8", data.tobytes() + bytes(8), strides=(1,))
+    kept = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
+    size = ends - starts
+    total = mix(size)
+    for at in range(0, LONG_WORD, 8):
+        own = np.flatnonzero(size > at)
+        total[own] = mix(total[own] ^ (eight[starts[own] + at] & kept[np.minimum(size[own] - at, 8)]))
+    for i in np.flatnonzero(size > LONG_WORD):
+        total[i] = xxhash.xxh64_intdigest(data[starts[i] : ends[i]])
+    return total

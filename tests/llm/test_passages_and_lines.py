@@ -83,3 +83,13 @@ def test_one_of_each_class_stays(table, request):
     prints = simhash.near_duplicates(left).collect()
     ids = [r.component_id for r in prints]
     assert len(ids) == len(set(ids)) == len(set(classes.values()))
+
+
+def test_lines_and_tokens_are_those_of_the_texts():
+    texts = ["", "a b\n\nc 12 é", "", "last\n", "\n", "next \tx\x0by", "z" * 200 + " " + "z" * 199 + " ab ab 7"]
+    owner, counts, tokens = templates.parse(pa.array(texts))
+    lines = [(i, line.encode().split()) for i, text in enumerate(texts) for line in text.split("\n")]
+    words = [word for _, line in lines for word in line]
+    assert owner.tolist() == [i for i, _ in lines] and counts.tolist() == [len(line) for _, line in lines]
+    keys = [b"0" if any(48 <= c <= 57 for c in word) else word for word in words]
+    assert len(set(zip(keys, tokens.tolist()))) == len(set(keys)) == len(set(tokens.tolist()))
