@@ -2,7 +2,7 @@
 
 A gear hash rolls over the bytes of each text, and a chunk ends where the hash is the smallest within a radius.
 Chunk borders therefore depend on the bytes around them alone, so text inserted before a passage shifts its chunks
-but doesn't change them. Chunks are compared by digest: a chunk that also stands in a document with a smaller id is
+but doesn't change them. A border needs all of these bytes in its own text, so equal texts always have equal chunks. Chunks are compared by digest: a chunk that also stands in a document with a smaller id is
 a repeat. Runs of repeated chunks are cut if they are long enough; shorter ones are chance and stay.
 
 Repeats within one document stay. Null texts stay null, and rows with a null id keep their text and repeat nothing.
@@ -22,6 +22,8 @@ from halyard.llm.tables import stored
 from halyard.llm.text import bounds_of, by_slice, mix, raw_bytes, slices
 
 RADIUS, LEAST_RUN = 16, 100
+#: Bytes that one gear hash covers.
+HASHED = 16
 _GEAR = (mix(np.arange(1, 257)) >> np.uint64(48)).astype(np.uint16)
 
 
@@ -48,8 +50,11 @@ def chunk_ends(data: np.ndarray, bounds: np.ndarray, radius: int = RADIUS) -> np
     inner = slice(radius, len(data) - radius)
     # smaller than all before it within the radius, and at most as large as those after it
     border[inner] = (hashes[inner] < least[radius - 1 : len(data) - radius - 1]) & (hashes[inner] <= least[2 * radius :])
-    border[bounds[1:][np.diff(bounds) > 0] - 1] = True
-    return np.flatnonzero(border) + 1
+    found = np.flatnonzero(border)
+    owner = np.searchsorted(bounds, found, side="right") - 1
+    # all bytes behind the compared hashes must lie in the same text
+    own = (found - bounds[owner] >= radius + HASHED - 1) & (bounds[owner + 1] - found > radius)
+    return np.union1d(found[own], bounds[1:][np.diff(bounds) > 0] - 1) + 1
 
 
 def text_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -36,6 +36,24 @@ def test_chunks_resist_insertions():
     assert Counter(owner.tolist())[0] == Counter(owner.tolist())[3] and Counter(owner.tolist())[2] == 1
 
 
+def test_chunks_are_the_same_beside_any_neighbours():
+    rng = np.random.default_rng(5)
+    texts = [prose(rng, n) for n in (*range(1, 40), 200)]
+    alone = [chunks.text_chunks(pa.array([text]))[3].tolist() for text in texts]
+    for _ in range(5):
+        order = rng.permutation(len(texts))
+        _, _, owner, digests = chunks.text_chunks(pa.array([texts[i] for i in order]))
+        assert [digests[owner == k].tolist() for k in range(len(texts))] == [alone[i] for i in order]
+
+
+def test_copies_leave_nothing(spark):
+    rng = np.random.default_rng(6)
+    texts = [prose(rng, n) for n in range(20, 100)]
+    rows = [(i, text) for i, text in enumerate(texts)] + [(1000 - i, text) for i, text in enumerate(texts)]
+    left = {r.doc_id: r.text for r in chunks.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)).collect()}
+    assert left == {i: text if i < 500 or len(text) < chunks.LEAST_RUN else "" for i, text in rows}
+
+
 def test_repeated_passages_are_cut_once(spark):
     rng = np.random.default_rng(3)
     passage = prose(rng, 60) + " é ü"
