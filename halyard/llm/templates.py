@@ -3,13 +3,14 @@
 Lines are parsed like log messages in a tree of fixed depth: by their number of tokens, then by their leading tokens,
 tokens with a digit counting as one. In each leaf, tokens that are frequent at their place are constant and all
 others are variable fields, so lines that differ only in a name, a date or a number share one template. A template
-that recurs across enough documents is boilerplate, and its lines are dropped everywhere.
+that recurs across enough documents is boilerplate, and its lines are dropped everywhere. Short lines have no room for
+fields: only lines that agree in every token, numbers included, share a template.
 
 Copies of whole documents repeat every line without any of them being boilerplate. A template therefore counts once
 for each different surrounding (the longest other line of the document), and only recurs if the surroundings vary;
 copies are left to the near-duplicate step. All counts are partial sums, so frequent lines burden no single task.
 
-Null texts stay null and have no lines; lines with few tokens are never dropped; a document of which no line is left
+Null texts stay null and have no lines; lines without tokens are never dropped; a document of which no line is left
 is dropped; repeated rows are treated alike.
 """
 
@@ -25,7 +26,9 @@ from halyard.llm.tables import stored
 from halyard.llm.text import bounds_of, by_slice, mix, raw_bytes, slices, word_bounds, word_hashes
 
 LEADING = 3
-LEAST_TOKENS, LEAST_DOCUMENTS = 4, 10
+LEAST_DOCUMENTS = 10
+#: Lines with fewer tokens have no variable fields.
+LEAST_TOKENS = 4
 #: Least share of a template's tokens that are constant, and of its documents that differ around it.
 CONSTANT, VARIED = 0.75, 0.5
 #: Leaves that are broadcast as a table; more are joined by a shuffle.
@@ -35,8 +38,11 @@ LINE = pa.struct([("leaf", pa.int64()), ("line", pa.int64()), ("around", pa.int6
 LINES_SQL = "array<struct<leaf:bigint,line:bigint,around:bigint,tokens:array<int>>>"
 
 
-def parse(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text that each line belongs to, the token count of each line, and the hashes of all tokens."""
+def parse(texts: pa.Array, least_tokens: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text that each line belongs to, the token count of each line, and the hashes of all tokens.
+
+    Tokens with a digit count as one, but not in lines of fewer than ``least_tokens``.
+    """
     data, bounds = raw_bytes(texts)
     breaks = np.flatnonzero(data == 10)
     owner = np.sort(np.concatenate((np.arange(len(texts)), np.searchsorted(bounds, breaks, side="right") - 1)))
@@ -44,7 +50,8 @@ def parse(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends = word_bounds(data, bounds)
     counts = np.diff(np.append(np.searchsorted(starts, begins), len(starts)))
     tokens = word_hashes(data, starts, ends)
-    tokens[np.searchsorted(starts, np.flatnonzero((data >= 48) & (data <= 57)), side="right") - 1] = 1  # those with a digit
+    numbers = np.searchsorted(starts, np.flatnonzero((data >= 48) & (data <= 57)), side="right") - 1
+    tokens[numbers[np.repeat(counts >= least_tokens, counts)[numbers]]] = 1
     return owner, counts, tokens
 
 
@@ -61,8 +68,8 @@ def line_hashes(counts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def parsed_lines(texts: pa.Array) -> pa.Array:
-    """The distinct lines of each text that are long enough, with leaf, identity, surrounding and tokens."""
-    owner, counts, tokens = parse(texts)
+    """The distinct lines of each text that have tokens, with leaf, identity, surrounding and tokens."""
+    owner, counts, tokens = parse(texts, LEAST_TOKENS)
     leaf, line = line_hashes(counts, tokens)
     order = np.lexsort((line, -counts, owner))
     first = np.searchsorted(owner[order], np.arange(len(texts)))
@@ -74,7 +81,7 @@ def parsed_lines(texts: pa.Array) -> pa.Array:
     around = np.where(line == longest[owner], second[owner], longest[owner])
     new = np.ones(len(order), bool)
     new[1:] = (np.diff(owner[order]) != 0) | (np.diff(line[order]) != 0)
-    chosen = order[new & (counts[order] >= LEAST_TOKENS)]
+    chosen = order[new & (counts[order] > 0)]
     bounds = bounds_of(counts)
     sizes = counts[chosen]
     gather = np.repeat(bounds[:-1][chosen] - bounds_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
@@ -121,7 +128,7 @@ def recurring_lines(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) ->
 
 def remove_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     """The texts without the lines of the given identities; null if no line with a token is left."""
-    owner, counts, tokens = parse(texts)
+    owner, counts, tokens = parse(texts, LEAST_TOKENS)
     _, line = line_hashes(counts, tokens)
     within = lambda rows, lines: mix(rows) ^ lines.view(np.uint64)
     marked = np.repeat(np.arange(len(texts)), pc.list_value_length(dropped).to_numpy(zero_copy_only=False))

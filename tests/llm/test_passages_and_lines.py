@@ -90,6 +90,14 @@ def test_template_lines(spark):
     assert found == wanted
 
 
+def test_short_template_lines(spark):
+    rng = np.random.default_rng(7)
+    common = ["All rights reserved.", "Menu", "Page 7"]
+    rows = [(i, "\n".join([prose(rng, 12), *common, "", f"Page {100 + i}", f"{i}", prose(rng, 2), prose(rng, 9)])) for i in range(30)]
+    found = {r.doc_id: r.text for r in templates.without_templates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {i: "\n".join(x for x in text.split("\n") if x not in common) for i, text in rows}
+
+
 @pytest.mark.parametrize("table", ["odd", "documents"])
 def test_one_of_each_class_stays(table, request):
     docs = request.getfixturevalue(table)
