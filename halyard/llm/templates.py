@@ -6,8 +6,8 @@ others are variable fields, so lines that differ only in a name, a date or a num
 that recurs across enough documents is boilerplate, and its lines are dropped everywhere. Short lines have no room for
 fields: only lines that agree in every token, numbers included, share a template.
 
-Copies of whole documents repeat every line without any of them being boilerplate. A template therefore counts once
-for each different surrounding (the longest other line of the document), and only recurs if the surroundings vary;
+Copies of whole documents repeat every line without any of them being boilerplate. Equal texts therefore count as one
+document, and a template counts once for each different surrounding (the longest other line of the document), and only recurs if the surroundings vary;
 copies are left to the near-duplicate step. All counts are partial sums, so frequent lines burden no single task.
 
 Null texts stay null and have no lines; lines without tokens are never dropped; a document of which no line is left
@@ -107,11 +107,12 @@ def small_side(table: DataFrame) -> DataFrame:
 
 
 def recurring_lines(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Identities of the lines whose template recurs across documents; lines has a column ``lines`` per document."""
+    """Identities of the lines whose template recurs across documents; lines has ``text_key`` and ``lines`` per document."""
     leaves = lines.select(F.explode(F.array_distinct("lines.leaf")).alias("leaf")).groupBy("leaf").count()
     busy = small_side(stored(leaves.where(F.col("count") >= least_documents).select("leaf"), "leaves"))
-    each = lines.select(F.explode("lines").alias("l")).select("l.*").join(busy, "leaf")
-    around = each.groupBy("leaf", "line", "around").agg(F.count("*").alias("docs"), F.first("tokens").alias("tokens"))
+    each = lines.select("text_key", F.explode("lines").alias("l")).select("text_key", "l.*").join(busy, "leaf")
+    texts = each.groupBy("leaf", "line", "around", "text_key").agg(F.first("tokens").alias("tokens"))  # copies count once
+    around = texts.groupBy("leaf", "line", "around").agg(F.count("*").alias("docs"), F.first("tokens").alias("tokens"))
     distinct = around.groupBy("leaf", "line").agg(F.sum("docs").alias("docs"), F.count("*").alias("varied"), F.first("tokens").alias("tokens"))
     distinct = stored(distinct, "lines")
     placed = distinct.select("leaf", "line", "docs", "varied", F.posexplode("tokens").alias("place", "token"))
@@ -140,7 +141,7 @@ def remove_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
 
 
 def line_report(docs: DataFrame, text: str = "text", least_documents: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
-    """The parsed lines of all distinct texts, and for each text with template lines their identities."""
+    """The parsed lines of all texts, and for each text with template lines their identities."""
     key = F.xxhash64(text)
     lines = stored(docs.select(key.alias("text_key"), lines_of(F.col(text)).alias("lines")), "parsed")
     every = lines.select("text_key", F.explode("lines.line").alias("line"))

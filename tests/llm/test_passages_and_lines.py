@@ -98,6 +98,15 @@ def test_short_template_lines(spark):
     assert found == {i: "\n".join(x for x in text.split("\n") if x not in common) for i, text in rows}
 
 
+def test_template_lines_beside_many_copies(spark):
+    rng = np.random.default_rng(8)
+    line = "Subscribe to our weekly letter for more"
+    rows = [(i, f"{prose(rng, 12)}\n{line}\n{prose(rng, 9)}") for i in range(20)]
+    rows += [(100 + i, rows[0][1]) for i in range(60)]
+    found = {r.doc_id: r.text for r in templates.without_templates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)).collect()}
+    assert found == {i: text.replace(line + "\n", "") for i, text in rows}
+
+
 @pytest.mark.parametrize("table", ["odd", "documents"])
 def test_one_of_each_class_stays(table, request):
     docs = request.getfixturevalue(table)
