@@ -2,7 +2,7 @@
 
 Pages of one host come from one template. Their trees of block elements are aligned by simple tree matching and
 merged into the host's wrapper, which records for each node whether its text was the same on all pages. Constant
-nodes are template; among the varying slots, those whose element or class names a menu, a footer, an advert and the
+nodes are template if enough different pages have them, copies of one article counting as one page; among the varying slots, those whose element or class names a menu, a footer, an advert and the
 like are furniture, and the rest is content. If the wrapper has an article element, only that counts.
 
 Wrappers are merged within each task first and then per host, so a host with most of the pages is no burden. Null and
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from halyard.llm.tables import stored
 
-#: Pages that must agree before a constant text counts as template.
+#: Different pages that must agree before a constant text counts as template.
 LEAST_PAGES = 5
 #: Bytes of all wrappers up to which they are broadcast.
 BROADCAST_BYTES = 16 << 20
@@ -113,12 +113,16 @@ def grouped(node: Node) -> list[list[Node]]:
     return groups
 
 
-def wrapper_of(nodes: list[Node]) -> list:
-    """Wrapper [key, pages, text digest or None if it varies, children] of one page's blocks of the same kind."""
+def wrapper_of(nodes: list[Node], page: int = 0) -> list:
+    """Wrapper [key, pages, constant, children] of one page's blocks of the same kind; page is a digest of its content.
+
+    ``constant`` is None if the text varies, else its digest and the smallest digests of the pages that have it. As many
+    as LEAST_PAGES are kept, which tells whether so many different pages agree, in whatever order wrappers are merged.
+    """
     texts = {own_text(node) for node in nodes}
-    wrapper = [nodes[0].key, 1, xxhash.xxh64_intdigest(texts.pop()) if len(texts) == 1 else None, []]
+    wrapper = [nodes[0].key, 1, [xxhash.xxh64_intdigest(texts.pop()), [page]] if len(texts) == 1 else None, []]
     for node in nodes:
-        own = [wrapper_of(group) for group in grouped(node)]
+        own = [wrapper_of(group, page) for group in grouped(node)]
         wrapper[3] = own if node is nodes[0] else joined(wrapper[3], own, 0)
     return wrapper
 
@@ -158,17 +162,30 @@ def aligned(a: list, b: list) -> list[tuple[int, int]]:
     return pairs
 
 
+def agreed(a: list | None, b: list | None) -> list | None:
+    """The constant of two merged nodes."""
+    if a is None or b is None or a[0] != b[0]:
+        return None
+    return [a[0], a[1] if a[1] == b[1] else sorted({*a[1], *b[1]})[:LEAST_PAGES]]
+
+
 def joined(a: list, b: list, pages: int = 1) -> list:
     """Two lists of wrappers merged; pages is 0 where both come from the same page."""
     return [
         a[i] if j < 0 else b[j] if i < 0
-        else [a[i][0], a[i][1] + b[j][1] * pages, a[i][2] if a[i][2] == b[j][2] else None, joined(a[i][3], b[j][3], pages)]
+        else [a[i][0], a[i][1] + b[j][1] * pages, agreed(a[i][2], b[j][2]), joined(a[i][3], b[j][3], pages)]
         for i, j in aligned(a, b)
     ]
 
 
-def main_text(page: str, wrapper: list | None) -> str:
-    """The page's content blocks, one a line."""
+def counted(wrapper: list) -> list:
+    """The finished wrapper: constant texts by their digest alone, and the number of different pages that have them."""
+    key, pages, constant, children = wrapper
+    return [key, len(constant[1]) if constant else pages, constant and constant[0], [counted(child) for child in children]]
+
+
+def main_text(root: Node, wrapper: list | None) -> str:
+    """The content blocks of a parsed page, one a line."""
     blocks: list[str] = []
 
     def varies(node: list) -> bool:
@@ -207,7 +224,6 @@ def main_text(page: str, wrapper: list | None) -> str:
                 elif not child.furniture:
                     yield from articles(child, slot)
 
-    root = parse(page)
     for node, known in list(articles(root, wrapper)) or [(root, wrapper)]:
         walk([node], known if known and varies(known) else None)  # a host that repeats one page has no slots
     return "\n".join(blocks)
@@ -218,7 +234,8 @@ def partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     wrappers: dict[str, list] = {}
     for batch in batches:
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-            own = [wrapper_of([parse(page.as_py())])]
+            root = parse(page.as_py())
+            own = [wrapper_of([root], xxhash.xxh64_intdigest(main_text(root, None)))]
             wrappers[host] = joined(wrappers[host], own) if host in wrappers else own
     yield pa.RecordBatch.from_arrays([pa.array(wrappers, pa.string()), pa.array(map(json.dumps, wrappers.values()), pa.string())], ["host", "wrapper"])
 
@@ -228,7 +245,7 @@ def merged_wrappers(rows: pd.DataFrame) -> pd.DataFrame:
     total: list | None = None
     for wrapper in map(json.loads, rows["wrapper"]):
         total = wrapper if total is None else joined(total, wrapper)
-    return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [json.dumps(total)]})
+    return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [json.dumps([counted(node) for node in total])]})
 
 
 def page_texts(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
@@ -248,7 +265,7 @@ def page_texts(pages: DataFrame, url: str = "url", page: str = "html") -> DataFr
             template = template.as_py()
             if template not in held:
                 held[template] = json.loads(template)[0]
-            out.append(main_text(text.as_py() or "", held[template]))
+            out.append(main_text(parse(text.as_py() or ""), held[template]))
         return pa.array(out, pa.string())
 
     joined_rows = rows.join(F.broadcast(wrappers) if size <= BROADCAST_BYTES else wrappers, "host", "left")

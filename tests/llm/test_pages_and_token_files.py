@@ -37,6 +37,17 @@ def test_main_text(spark):
     assert pages.page_texts(frame.where("false")).count() == 0
 
 
+def test_copies_of_an_article_keep_all_its_parts(spark):
+    long = "<h1>Long</h1><p>First</p><h2>Later heading</h2><p>Second</p><table><tr><td>Cell</td></tr></table><pre>Code</pre>"
+    made = lambda n, body: page(n, f"<div id='tag'>All about towns</div><div class='text'>{body}</div>")
+    rows = [(n, f"https://one.example/{n}", made(n, long)) for n in range(8)]
+    rows += [(n, f"https://one.example/{n}", made(n, f"<h1>Short {n}</h1><p>Body {n}</p>")) for n in range(10, 20)]
+    frame = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(4)
+    found = {r.row.page_id: r.text for r in pages.page_texts(frame).collect()}
+    whole = "Long\nFirst\nLater heading\nSecond\nCell\nCode"
+    assert found == {n: whole if n < 10 else f"Short {n}\nBody {n}" for n, *_ in rows}
+
+
 def test_tree_matching():
     tree = lambda key, *children: [key, 1, None, list(children)]
     a = tree("body", tree("nav"), tree("div", tree("h1"), tree("p")), tree("footer"))
