@@ -3,7 +3,8 @@
 All test items go into one generalised suffix automaton over their normalised words. Each text streams through it,
 and the automaton always knows the longest run of words ending here that also stands in an item. Where that run
 holds a whole window (ten words of an item, or all of a shorter item) its words are hits. Items are a stated set
-of bounded size; a larger set is dealt with in parts, each with its own automaton and pass.
+of bounded size; a larger set is dealt with in parts, each with its own automaton and pass over the same texts, and
+their hits are judged together.
 
 A word is a run of letters a-z, digits and non-ASCII characters after lower-casing A-Z. Null and empty texts have no
 words and no hits; items without words never match; repeated items each count; no items means no hits.
@@ -12,7 +13,7 @@ words and no hits; items without words never match; repeated items each count; n
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -247,20 +248,32 @@ def contamination(docs: DataFrame, items: DataFrame, doc: str = "doc_id", text:
     )
 
 
+def without_spans(text: str, spans: list[tuple[int, int]], most_covered: float) -> str | None:
+    """The text without these spans of words, which may overlap; null where they hold too many of its words."""
+    joined: list[list[int]] = []
+    for a, b in sorted(spans):
+        if joined and joined[-1][1] >= a:
+            joined[-1][1] = max(joined[-1][1], b)
+        else:
+            joined.append([a, b])
+    first, after = word_bounds(text)
+    if sum(b - a for a, b in joined) > most_covered * len(first):
+        return None
+    data, kept, at = text.encode(), [], 0
+    for a, b in joined:
+        kept.append(data[at : first[a]])
+        at = after[b - 1]
+    return b"".join([*kept, data[at:]]).decode()
+
+
 def cut_text(text: str, built: ItemAutomaton, most_covered: float) -> str | None:
     """The text without its hit spans; null where too many of its words are hits. Cutting repeats until none is left."""
-    while True:
-        hits = built.scan(pa.array([text]))[0].as_py()
+    while text is not None:
+        hits = built.scan(pa.array([text], pa.string()))[0].as_py()
         if not hits["starts"]:
-            return text
-        if sum(hits["ends"]) - sum(hits["starts"]) > most_covered * hits["n_words"]:
-            return None
-        first, after = word_bounds(text)
-        data, kept, at = text.encode(), [], 0
-        for a, b in zip(hits["starts"], hits["ends"]):
-            kept.append(data[at : first[a]])
-            at = after[b - 1]
-        text = b"".join([*kept, data[at:]]).decode()
+            break
+        text = without_spans(text, list(zip(hits["starts"], hits["ends"])), most_covered)
+    return text
 
 
 def without_items(docs: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
@@ -269,13 +282,43 @@ def without_items(docs: DataFrame, items: DataFrame, text: str = "text", item: s
 
     Hit spans are cut from the text. A document of which more than ``most_covered`` of the words are hits is dropped.
     """
+    names, parts = docs.columns, item_parts(items, item, item_text)
+    if len(parts) > 1:
+        return cut_by_parts(docs, parts, text, window, most_covered)
+    cut = cutter(parts[0], window, most_covered)(F.col(text)).alias("cut")
+    result = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), cut).where(~F.col("cut.drop"))
+    new_text = F.when(F.col("row")[text].isNotNull(), F.col("cut.text")).alias(text)
+    return result.select(*[new_text if c == text else F.col("row")[c].alias(c) for c in names])
+
+
+def cut_by_parts(docs: DataFrame, parts: list[tuple[tuple[str, str], ...]], text: str, window: int, most_covered: float) -> DataFrame:
+    """The same for items in several parts: all of them scan a text before it is judged and cut.
+
+    Only texts that were cut are scanned again, until no part finds a hit.
+    """
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = ([(s["a"], s["b"]) for s in own.as_py()] for own in spans)
+        return pa.array([without_spans(t.as_py(), own, most_covered) for t, own in zip(texts, pairs)], pa.string())
+
     names = docs.columns
-    for part in item_parts(items, item, item_text):
-        cut = cutter(part, window, most_covered)(F.col(text)).alias("cut")
-        result = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), cut).where(~F.col("cut.drop"))
-        new_text = F.when(F.col("row")[text].isNotNull(), F.col("cut.text")).alias(text)
-        docs = result.select(*[new_text if c == text else F.col("row")[c].alias(c) for c in names])
-    return docs
+    own = f"c{names.index(text)}"
+    left = docs.toDF(*[f"c{i}" for i in range(len(names))]).withColumn("at", F.monotonically_increasing_id())
+    clean = []
+    while True:
+        left = stored(left, "texts")  # keeps the row numbers
+        found = []
+        for part in parts:
+            hits = left.select("at", scanned(F.col(own), part, window).alias("hit")).where(F.size("hit.starts") > 0)
+            spans = F.arrays_zip(F.col("hit.starts").alias("a"), F.col("hit.ends").alias("b"))
+            found.append(stored(hits.select("at", spans.alias("spans")), "hits"))
+        spans = reduce(DataFrame.union, found).groupBy("at").agg(F.flatten(F.collect_list("spans")).alias("spans"))  # bounded by a text's words
+        clean.append(left.join(spans, "at", "left_anti"))
+        if all(part.isEmpty() for part in found):
+            return reduce(DataFrame.unionByName, clean).drop("at").toDF(*names)
+        shorter = left.join(spans, "at").withColumn(own, cut.asNondeterministic()(F.col(own), F.col("spans")))
+        left = shorter.where(F.col(own).isNotNull()).drop("spans")
 
 
 def cutter(items: tuple[tuple[str, str], ...], window: int, most_covered: float) -> Callable[[Column], Column]:

@@ -113,6 +113,23 @@ def test_items_are_cut_and_clean_rows_stay(spark, documents):
     assert benchmark.without_items(documents, none).count() == documents.count()
 
 
+def test_items_in_parts_cut_like_one_automaton(spark, documents, monkeypatch):
+    words = [f"w{i}" for i in range(200)]
+    said = lambda a, b: " ".join(words[a:b])
+    items = [(i, said(20 * i, 20 * i + 15)) for i in range(5)] + [(5, said(100, 112)), (6, said(107, 119)), (7, "Two words"), (8, None)]
+    items = spark.createDataFrame(items, "item_id int, text string")
+    mostly = " ".join(f"{said(20 * i, 20 * i + 15)} own{i} text{i} is{i} here{i} now{i}" for i in range(5))
+    rows = [(50, mostly, "en", "made", 0, "no"), (51, f"{said(130, 170)} {said(100, 119)}, {said(170, 200)}", "en", "made", 0, "no")]
+    docs = documents.union(spark.createDataFrame(rows, documents.schema))
+    whole = Counter(benchmark.without_items(docs, items).collect())
+    monkeypatch.setattr(benchmark, "PART_BYTES", 60)
+    assert len(benchmark.item_parts(items, "item_id", "text")) > 5
+    left = benchmark.without_items(docs, items)
+    assert left.columns == docs.columns and Counter(left.collect()) == whole
+    texts = {r.doc_id: r.text for r in whole}
+    assert 50 not in texts and texts[51] == f"{said(130, 170)} , {said(170, 200)}"
+
+
 @pytest.mark.parametrize("table", ["odd", "documents"])
 def test_packing(table, request):
     docs = request.getfixturevalue(table)
