@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from halyard.llm.components import components
 from halyard.llm.tables import looked_up, stored
-from halyard.llm.text import bounds_of, mix, raw_bytes, slices, word_bounds, word_hashes
+from halyard.llm.text import bounds_of, by_slice, mix, raw_bytes, word_bounds, word_hashes
 
 SIZE, PERCENT = 3, 90
 #: Sketch words with fewer bits are joined together with the next one.
@@ -97,22 +97,36 @@ def sketch_keys(hashes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[n
 
 
 def sketched(text: Column, size: int, percent: int) -> Column:
-    """(n, node, shingles, keys): size, hash and packed content of each text's set, and its join keys."""
+    """(n, node, keys): size and hash of each text's set, and its join keys."""
 
-    @F.arrow_udf("n bigint, node bigint, shingles binary, keys array<bigint>")
-    def sketch(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(texts):
-            hashes, counts = shingle_hashes(part, size)
-            bounds = bounds_of(counts)
-            node = mix(np.diff(np.concatenate(([np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)))[bounds]) + counts.astype(np.uint64))
-            keys, n_keys = sketch_keys(hashes, counts, percent)
-            packed = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer((8 * bounds).astype(np.int32)), pa.py_buffer(hashes)])
-            listed = pa.ListArray.from_arrays(pa.array(bounds_of(n_keys).astype(np.int32)), pa.array(keys.view(np.int64)))
-            parts.append(pa.StructArray.from_arrays([pa.array(counts), pa.array(node.view(np.int64)), packed, listed], ["n", "node", "shingles", "keys"]))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n", pa.int64()), ("node", pa.int64()), ("shingles", pa.binary()), ("keys", pa.list_(pa.int64()))]))
+    def sketch(part: pa.Array) -> pa.Array:
+        hashes, counts = shingle_hashes(part, size)
+        total = np.concatenate(([np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)))[bounds_of(counts)]
+        keys, n_keys = sketch_keys(hashes, counts, percent)
+        listed = pa.ListArray.from_arrays(pa.array(bounds_of(n_keys).astype(np.int32)), pa.array(keys.view(np.int64)))
+        node = mix(np.diff(total) + counts.astype(np.uint64)).view(np.int64)
+        return pa.StructArray.from_arrays([pa.array(counts), pa.array(node), listed], ["n", "node", "keys"])
 
-    return sketch(text)
+    @F.arrow_udf("n bigint, node bigint, keys array<bigint>")
+    def sketches(texts: pa.Array) -> pa.Array:
+        return by_slice(texts, sketch, pa.struct([("n", pa.int64()), ("node", pa.int64()), ("keys", pa.list_(pa.int64()))]))
+
+    return sketches(text)
+
+
+def packed(text: Column, size: int) -> Column:
+    """The shingle hashes of a text's set, eight bytes each."""
+
+    def pack(part: pa.Array) -> pa.Array:
+        hashes, counts = shingle_hashes(part, size)
+        ends = pa.py_buffer((8 * bounds_of(counts)).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(part), [None, ends, pa.py_buffer(hashes)])
+
+    @F.arrow_udf("binary")
+    def sets(texts: pa.Array) -> pa.Array:
+        return by_slice(texts, pack, pa.binary())
+
+    return sets(text)
 
 
 def linked(a: Column, b: Column, percent: int) -> Column:
@@ -130,15 +144,17 @@ def linked(a: Column, b: Column, percent: int) -> Column:
     return enough(a, b)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes that are linked."""
+def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes that are linked. Only their texts are read again, one for each node."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    held = stored(sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
+    chosen = stored(sets.join(stored(nodes, "nodes"), "node").groupBy("node").agg(F.min("text_key").alias("text_key")), "chosen")
+    found = texts.join(chosen, "text_key").groupBy("node").agg(F.first("text").alias("text"))
+    held = stored(found.select("node", packed(F.col("text"), size).alias("shingles")), "sets")
     both = pairs.join(held.toDF("a", "x"), "a").join(held.toDF("b", "y"), "b")
     return stored(both.where(linked(F.col("x"), F.col("y"), percent)).select("a", "b"), "links")
 
 
-def set_links(sets: DataFrame, percent: int) -> DataFrame:
+def set_links(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all linked nodes, directly or through others."""
     keyed = sets.select(F.explode("keys").alias("key"), "node", "n")
     shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("key", "hub")
@@ -146,7 +162,7 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
 
     common = members.where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("words"))
     nearest = common.groupBy("node").agg(F.max_by("hub", F.struct("words", "hub")).alias("hub"))
-    first = verified(stored(nearest.select(F.col("node").alias("a"), F.col("hub").alias("b")), "pairs"), sets, percent)
+    first = verified(stored(nearest.select(F.col("node").alias("a"), F.col("hub").alias("b")), "pairs"), sets, texts, size, percent)
 
     classes = components(first)
     named = members.join(classes, "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
@@ -160,17 +176,18 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
     similar = (F.col("ra") != F.col("rb")) & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
     pairs = few.join(rest, "key").where(similar).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     tried = nearest.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-    return first.union(verified(stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), sets, percent))
+    return first.union(verified(stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), sets, texts, size, percent))
 
 
 def linked_groups(docs: DataFrame, doc: str = "doc_id", text: str = "text", size: int = SIZE, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row; component_id is the smallest doc_id reachable over links."""
     if not 50 <= percent < 100:
         raise ValueError("percent must be from 50 to 99")
-    rows = docs.select(F.col(doc).alias("doc_id"), sketched(F.col(text), size, percent).alias("set"))
-    rows = stored(rows.select("doc_id", "set.*"), "sketches")
+    texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc).alias("doc_id"), F.xxhash64(text).alias("text_key"), sketched(F.col(text), size, percent).alias("set"))
+    rows = stored(rows.select("doc_id", "text_key", "set.*"), "sketches")
     full = rows.where("n > 0")
-    classes = components(set_links(full.select("node", "n", "shingles", "keys"), percent))
+    classes = components(set_links(full, texts, size, percent))
     least = full.groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
     rooted = stored(least.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node")), "classes")
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "rows", "component_id")
