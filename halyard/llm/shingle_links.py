@@ -9,9 +9,9 @@ sketches differ in no more bits than the sets do in shingles, and a linked pair
 are joined on those words. A word with few bits set says little; it is joined with the next word of the ring, in which a
 linked pair differs by one bit at most for one of its common words. Candidates are verified on the sets themselves.
 
-Equal sets count once. Each remaining one is first compared with the member it shares most words with. Where a sketch word
-still spans several linked groups, the members outside the largest are compared with those of other groups. So no link
-between groups is lost, and a dense group of near copies costs little more than its size.
+Equal sets count once. Each remaining one is first compared with the smallest member of the word group it shares most words
+with. Where a sketch word still spans several linked groups, their members are compared too: pair by pair in small word
+groups; in large ones by sketch, block against block, so that no list of all pairs arises. No link between groups is lost.
 
 Texts without words, and null texts, have no shingles and are linked with nothing. Repeated rows are linked if they have
 words. A null id is never a group's smallest. Empty tables give an empty result.
@@ -32,6 +32,12 @@ from halyard.llm.text import bounds_of, by_slice, mix, raw_bytes, word_bounds, w
 SIZE, PERCENT = 3, 90
 #: Sketch words with fewer bits are joined together with the next one.
 FEW_BITS = 3
+#: Word groups with more members are compared in blocks.
+SMALL = 8
+#: Shingles in a block, about.
+BLOCK = 2_000_000
+#: Bits of a sketch in a block for each shingle that two linked sets may differ in.
+SPREAD = 16
 
 
 def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,16 +150,59 @@ def linked(a: Column, b: Column, percent: int) -> Column:
     return enough(a, b)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes that are linked. Only their texts are read again, one for each node."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def packed_sets(nodes: DataFrame, sets: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) for each of the nodes. One text of each is read again."""
     chosen = stored(sets.join(stored(nodes, "nodes"), "node").groupBy("node").agg(F.min("text_key").alias("text_key")), "chosen")
     found = texts.join(chosen, "text_key").groupBy("node").agg(F.first("text").alias("text"))
-    held = stored(found.select("node", packed(F.col("text"), size).alias("shingles")), "sets")
+    return stored(found.select("node", packed(F.col("text"), size).alias("shingles")), "sets")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes that are linked."""
+    held = packed_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, texts, size)
     both = pairs.join(held.toDF("a", "x"), "a").join(held.toDF("b", "y"), "b")
     return stored(both.where(linked(F.col("x"), F.col("y"), percent)).select("a", "b"), "links")
 
 
+def block_links(group: pa.Table, percent: int) -> pa.Table:
+    """Links that connect the linked sets of one block, or of two blocks, across the groups known so far."""
+    node, root, own = (group.column(c).to_numpy() for c in ("node", "root", "own"))
+    held = [np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("shingles").combine_chunks()]
+    sizes = np.array([len(s) for s in held])
+    most = sizes * (100 - percent) // percent
+    width = int(most.max()) * SPREAD // 64 + 1
+    sketches = np.zeros((len(held), width), np.uint64)
+    for sketch, hashes in zip(sketches, held):
+        np.bitwise_xor.at(sketch, ((hashes >> np.uint64(8)) % np.uint64(width)).astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
+    label = np.unique(root, return_inverse=True)[1]
+    apart = len(np.unique(own)) > 1
+    links = []
+    for i in range(len(held) - 1):
+        rest = np.flatnonzero((label[i + 1 :] != label[i]) & ((own[i + 1 :] != own[i]) | (not apart))) + i + 1
+        bits = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        for j in rest[bits <= np.minimum(most[rest], most[i])]:
+            if label[i] != label[j]:
+                shared = sizes[i] + sizes[j] - len(np.union1d(held[i], held[j]))
+                if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                    label[label == label[j]] = label[i]
+                    links.append((node[i], node[j]))
+    return pa.table(np.array(links, np.int64).reshape(-1, 2).T.tolist(), schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+
+def dense_links(members: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the members (key, node, root, n) of large word groups, compared in blocks of bounded size."""
+    hubs = stored(members.groupBy("key").agg(F.min("node").alias("hub")), "hubs")
+    clusters = components(members.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    nodes = stored(members.select("node", "root", "n").distinct().join(clusters.toDF("node", "cluster"), "node"), "nodes")
+    blocks = nodes.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    held = packed_sets(nodes.select("node"), sets, texts, size)
+    dealt = nodes.join(stored(blocks, "blocks"), "cluster").withColumn("own", F.pmod(F.hash("node"), "blocks")).join(held, "node")
+    met = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, "own"), F.greatest(i, "own"))))
+    rows = dealt.select("cluster", met.alias("met"), "node", "root", "own", "shingles")
+    found = rows.groupBy("cluster", "met").applyInArrow(lambda group: block_links(group, percent), "a bigint, b bigint")
+    return stored(found, "links")
+
+
 def set_links(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all linked nodes, directly or through others."""
     keyed = sets.select(F.explode("keys").alias("key"), "node", "n")
@@ -164,19 +213,16 @@ def set_links(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     nearest = common.groupBy("node").agg(F.max_by("hub", F.struct("words", "hub")).alias("hub"))
     first = verified(stored(nearest.select(F.col("node").alias("a"), F.col("hub").alias("b")), "pairs"), sets, texts, size, percent)
 
-    classes = components(first)
-    named = members.join(classes, "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
+    named = members.join(components(first), "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
     grouped = stored(named, "grouped")
-    split = grouped.groupBy("key", "root").agg(F.count("*").alias("size")).groupBy("key").agg(
-        F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("roots")
-    )
-    open_ = stored(grouped.join(split.where("roots > 1").select("key", "largest"), "key"), "open")
-    few = open_.where("root <> largest").select("key", F.col("node").alias("a"), F.col("root").alias("ra"), F.col("n").alias("na"))
-    rest = open_.select("key", F.col("node").alias("b"), F.col("root").alias("rb"), F.col("n").alias("nb"))
-    similar = (F.col("ra") != F.col("rb")) & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-    pairs = few.join(rest, "key").where(similar).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    tried = nearest.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-    return first.union(verified(stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), sets, texts, size, percent))
+    state = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("held"))
+    open_ = stored(grouped.join(stored(state.where("low < high").select("key", "held"), "open"), "key"), "open")
+    few = open_.where(F.col("held") <= SMALL)
+    other = few.select("key", F.col("node").alias("b"), F.col("root").alias("rb"), F.col("n").alias("nb"))
+    similar = (F.col("node") < F.col("b")) & (F.col("root") != F.col("rb")) & (100 * F.least("n", "nb") >= percent * F.greatest("n", "nb"))
+    pairs = few.join(other, "key").where(similar).select(F.col("node").alias("a"), "b").distinct()
+    second = verified(stored(pairs, "pairs"), sets, texts, size, percent)
+    return first.union(second).union(dense_links(open_.where(F.col("held") > SMALL), sets, texts, size, percent))
 
 
 def linked_groups(docs: DataFrame, doc: str = "doc_id", text: str = "text", size: int = SIZE, percent: int = PERCENT) -> DataFrame:

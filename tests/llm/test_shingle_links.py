@@ -49,9 +49,10 @@ def test_groups_of_given_texts(table, request):
     assert found(docs, 3, 90) == plain_groups(docs.collect(), 3, 90)
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (1, 80), (2, 51)])
-def test_edited_copies(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "block"), [(3, 90, 2_000_000), (1, 80, 700), (2, 51, 700)])
+def test_edited_copies(spark, monkeypatch, size, percent, block):
     """Texts made up of few words, with copies that differ in some words: many pairs lie close to the limit."""
+    monkeypatch.setattr(shingle_links, "BLOCK", block)
     rng = np.random.default_rng(size)
     rows = []
     for length in [*range(4, 40, 3), 80, 81, 200, 400]:
