@@ -1,109 +1,45 @@
 """Tail probabilities and quantiles of the normal, Student t, chi-square and F laws.
 
-These are evaluated only on aggregated statistics (a handful of numbers per
-test), never per input row.  They follow the published continued-fraction and
-series expansions of the regularised incomplete gamma and beta functions.
+Tails are evaluated on aggregated statistics, a handful of numbers for each test, never on input rows. A tail is the
+integral of the density from the statistic to infinity, taken by the double exponential rule: the distance from the lower
+end runs through exp(pi / 2 * sinh(s)) at even steps of s, which resolves both a sharp lower end and a long tail.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from statistics import NormalDist
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_TINY = 1e-300
+STEP = 1 / 512
+_S = np.arange(-4.5, 4.5, STEP)
+_DISTANCE = np.exp(math.pi / 2 * np.sinh(_S))
+_WIDTH = _DISTANCE * math.pi / 2 * np.cosh(_S) * STEP
+#: Beyond this argument the ratio of two gamma functions is taken from its expansion, which then is the more exact.
+LARGE = 1e5
 
 
-def _gamma_series(a: float, x: float) -> float:
-    # Lower regularised gamma P(a, x) by its power series (x < a + 1).
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(10000):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_cfrac(a: float, x: float) -> float:
-    # Upper regularised gamma Q(a, x) by Lentz's continued fraction (x >= a + 1).
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def gamma_q(a: float, x: float) -> float:
-    """Upper regularised incomplete gamma Q(a, x)."""
-    if x <= 0:
-        return 1.0
-    if x < a + 1.0:
-        return 1.0 - _gamma_series(a, x)
-    return _gamma_cfrac(a, x)
-
-
-def _beta_cfrac(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+def known(*values) -> bool:
+    return all(v is not None and not math.isnan(v) for v in values)
 
 
-def beta_inc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _beta_cfrac(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _beta_cfrac(b, a, 1.0 - x) / b
+def tail(log_density: Callable[[np.ndarray], np.ndarray], start: float, spread: float) -> float:
+    """Integral of a density from ``start`` to infinity; ``spread`` is about its standard deviation."""
+    with np.errstate(over="ignore", under="ignore", invalid="ignore"):
+        values = np.exp(log_density(start + spread * _DISTANCE)) * _WIDTH
+    return min(1.0, float(spread * np.nansum(values)))
 
 
-def _ok(*values) -> bool:
-    return all(v is not None and not (isinstance(v, float) and math.isnan(v)) for v in values)
+def log_gamma_ratio(x: float, more: float) -> float:
+    """ln(gamma(x + more) / gamma(x))."""
+    if x < LARGE or more > math.sqrt(x):
+        return math.lgamma(x + more) - math.lgamma(x)
+    return more * math.log(x) + more * (more - 1) / (2 * x)
 
 
 def norm_cdf(z: float) -> float:
@@ -116,83 +52,81 @@ def norm_sf(z: float) -> float:
 
 def norm_two_sided(z):
     """Two-sided normal p-value of a z statistic."""
-    if not _ok(z):
-        return None
-    return math.erfc(abs(z) / math.sqrt(2.0))
+    return math.erfc(abs(z) / math.sqrt(2.0)) if known(z) else None
+
+
+def norm_ppf(p: float) -> float:
+    return NormalDist().inv_cdf(p)
 
 
 def chi2_sf(x, df):
     """Upper tail of chi-square with df degrees of freedom."""
-    if not _ok(x, df) or df <= 0:
+    if not known(x, df) or df <= 0:
         return None
     if x <= 0:
         return 1.0
-    return gamma_q(df / 2.0, x / 2.0)
+    half = df / 2
+    constant = half * math.log(2) + math.lgamma(half)
+    return tail(lambda u: (half - 1) * np.log(u) - u / 2 - constant, x, math.sqrt(2 * df))
 
 
 def t_two_sided(t, df):
     """Two-sided p-value of Student t with df degrees of freedom."""
-    if not _ok(t, df) or df <= 0:
+    if not known(t, df) or df <= 0:
         return None
     if math.isinf(t):
         return 0.0
-    return beta_inc(df / 2.0, 0.5, df / (df + t * t))
+    constant = log_gamma_ratio(df / 2, 0.5) - 0.5 * math.log(df * math.pi)
+    return min(1.0, 2 * tail(lambda u: constant - (df + 1) / 2 * np.log1p(u * u / df), abs(t), 1.0))
 
 
 def t_cdf(t: float, df: float) -> float:
-    tail = 0.5 * beta_inc(df / 2.0, 0.5, df / (df + t * t))
-    return 1.0 - tail if t > 0 else tail
+    above = t_two_sided(t, df) / 2
+    return 1.0 - above if t > 0 else above
+
+
+def t_ppf(p: float, df: float) -> float:
+    """Quantile of Student t, by halving the interval that holds it."""
+    if p < 0.5:
+        return -t_ppf(1 - p, df)
+    low, high = 0.0, 1.0
+    while t_cdf(high, df) < p:
+        low, high = high, 2 * high
+    while high - low > 1e-13 * high:
+        middle = (low + high) / 2
+        if middle in (low, high):
+            break
+        low, high = (middle, high) if t_cdf(middle, df) < p else (low, middle)
+    return (low + high) / 2
 
 
 def f_sf(f, df1, df2):
     """Upper tail of the F law."""
-    if not _ok(f, df1, df2) or df1 <= 0 or df2 <= 0:
+    if not known(f, df1, df2) or df1 <= 0 or df2 <= 0:
         return None
     if f <= 0:
         return 1.0
-    return beta_inc(df2 / 2.0, df1 / 2.0, df2 / (df2 + df1 * f))
-
-
-def _bisect(fn, target: float, lo: float, hi: float) -> float:
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if fn(mid) < target:
-            lo = mid
-        else:
-            hi = mid
-    return 0.5 * (lo + hi)
-
-
-def norm_ppf(p: float) -> float:
-    return _bisect(norm_cdf, p, -40.0, 40.0)
-
-
-def t_ppf(p: float, df: float) -> float:
-    return _bisect(lambda x: t_cdf(x, df), p, -1e4, 1e4)
-
-
-# Column versions, for p-values on small aggregated DataFrames.
-
-def _vectorise(fn, *series):
-    return pd.Series([fn(*[None if pd.isna(v) else float(v) for v in vals]) for vals in zip(*series)],
-                     dtype="float64")
-
-
-@F.pandas_udf(DoubleType())
-def chi2_sf_col(x: pd.Series, df: pd.Series) -> pd.Series:
-    return _vectorise(chi2_sf, x, df)
+    if math.isinf(f):
+        return 0.0
+    small, large = sorted((df1 / 2, df2 / 2))
+    constant = log_gamma_ratio(large, small) - math.lgamma(small) + df1 / 2 * math.log(df1 / df2)
+    spread = math.sqrt(2 / df1 + 2 / df2)
+    return tail(lambda u: constant + (df1 / 2 - 1) * np.log(u) - (df1 + df2) / 2 * np.log1p(df1 / df2 * u), f, spread)
 
 
-@F.pandas_udf(DoubleType())
-def f_sf_col(f: pd.Series, df1: pd.Series, df2: pd.Series) -> pd.Series:
-    return _vectorise(f_sf, f, df1, df2)
+def column_of(function: Callable) -> Callable:
+    """The function as a column function, for p-values in small aggregated tables; null arguments give null."""
 
+    @F.pandas_udf(DoubleType())
+    def applied(arguments: pd.DataFrame) -> pd.Series:
+        rows = arguments.astype(float).itertuples(index=False)
+        return pd.Series([function(*row) for row in rows], dtype="float64")
 
-@F.pandas_udf(DoubleType())
-def t_two_sided_col(t: pd.Series, df: pd.Series) -> pd.Series:
-    return _vectorise(t_two_sided, t, df)
+    return lambda *columns: applied(F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns]))
 
 
-@F.pandas_udf(DoubleType())
-def norm_two_sided_col(z: pd.Series) -> pd.Series:
-    return _vectorise(norm_two_sided, z)
+chi2_sf_col = column_of(chi2_sf)
+f_sf_col = column_of(f_sf)
+t_two_sided_col = column_of(t_two_sided)
+norm_two_sided_col = column_of(norm_two_sided)
+norm_ppf_col = column_of(norm_ppf)

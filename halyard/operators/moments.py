@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halyard.functions import distributions as D
+from halyard.operators.passes import summed
 
 
 @dataclass
@@ -145,9 +146,9 @@ def logistic_fit(df: DataFrame, y: Column, terms: dict[str, Column], max_iter: i
     """Maximum-likelihood logistic regression by Newton steps (IRLS).
 
     ``terms`` maps term names to expressions and should include the intercept
-    as a constant column.  Each step is one aggregate of the gradient and the
-    information matrix over the persisted design; step halving guards the
-    likelihood.  With ``prior_precision`` (one value per term) the fit is the
+    as a constant column.  Each step adds up the gradient and the information
+    matrix over the persisted design in one pass whose plan never changes;
+    step halving guards the likelihood.  With ``prior_precision`` (one value per term) the fit is the
     posterior mode under independent zero-mean normal priors, and ``cov`` is
     the inverse of the posterior Hessian (the Laplace approximation).
     """
@@ -159,30 +160,23 @@ def logistic_fit(df: DataFrame, y: Column, terms: dict[str, Column], max_iter: i
     design = design.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         beta = np.zeros(k)
-        xs = [F.col(f"_x{i}") for i in range(k)]
 
         def step_stats(b):
-            eta = sum((F.lit(float(b[i])) * xs[i] for i in range(k)), F.lit(0.0))
-            p = 1.0 / (1.0 + F.exp(-eta))
-            ll = F.col("_w") * (F.col("_y") * F.log(F.greatest(p, F.lit(1e-300)))
-                                + (1 - F.col("_y")) * F.log(F.greatest(1 - p, F.lit(1e-300))))
-            aggs = [F.sum(ll).alias("ll"), F.count(F.lit(1)).alias("n"), F.sum(F.col("_w") * F.col("_y")).alias("sy"),
-                    F.sum("_w").alias("sw")]
-            aggs += [F.sum(F.col("_w") * (F.col("_y") - p) * xs[i]).alias(f"g{i}") for i in range(k)]
-            aggs += [F.sum(F.col("_w") * p * (1 - p) * xs[i] * xs[j]).alias(f"h{i}_{j}")
-                     for i in range(k) for j in range(i, k)]
-            r = design.agg(*aggs).collect()[0]
-            g = np.array([r[f"g{i}"] for i in range(k)])
-            h = np.zeros((k, k))
-            for i in range(k):
-                for j in range(i, k):
-                    h[i, j] = h[j, i] = r[f"h{i}_{j}"]
-            ll = r["ll"]
+            def parts(rows):
+                yy, ww, x = rows[:, 0], rows[:, 1], rows[:, 2:]
+                eta = x @ b
+                p = 1 / (1 + np.exp(-np.clip(eta, -700, 700)))
+                ll = ww @ (yy * eta - np.logaddexp(0, eta))
+                h = (x * (ww * p * (1 - p))[:, None]).T @ x
+                return np.concatenate([[ll, len(rows), ww @ yy, ww.sum()], x.T @ (ww * (yy - p)), h.ravel()])
+
+            total = summed(design, parts, 4 + k + k * k)
+            (ll, n, sy, sw), g, h = total[:4], total[4:4 + k], total[4 + k:].reshape(k, k)
             if prior_precision is not None:
                 ll = ll - 0.5 * float(np.sum(prior_precision * b * b))
                 g = g - prior_precision * b
                 h = h + np.diag(prior_precision)
-            return ll, g, h, r["n"], r["sy"], r["sw"]
+            return ll, g, h, n, sy, sw
 
         ll, g, h, n, sy, sw = step_stats(beta)
         converged, it = False, 0
