@@ -68,14 +68,16 @@ def newton_step(gradient: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray
 def fit_all(
     table: DataFrame, loss: Loss, models: list[tuple[int, ...]], penalty: np.ndarray | None = None,
     starts: list[np.ndarray] | None = None, tolerance: float = 1e-9, steps: int = 60,
+    features: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> list[Fit]:
     """Fit ``loss`` for every model. The table's first column is the outcome, the others the design matrix.
 
+    With ``features``, which maps blocks of rows, the design matrix is made from the other columns inside each task.
+
     ``penalty`` holds a weight for the squared coefficient of each design column, added to the summed loss. A model has
     settled once a step is expected to lower the loss by less than ``tolerance``. A step that would raise the loss is halved.
     """
-    width = len(table.columns) - 1
-    weights = np.zeros(width) if penalty is None else penalty
+    weights = np.zeros(1 + max(max(m) for m in models)) if penalty is None else penalty
     at = [np.zeros(len(m)) if starts is None else starts[i].astype(float) for i, m in enumerate(models)]
     best: list[Fit | None] = [None] * len(models)
     moves = [np.zeros(len(m)) for m in models]
@@ -87,7 +89,7 @@ def fit_all(
         tried = [(list(models[i]), at[i] + moves[i]) for i in open_]
 
         def parts(rows: np.ndarray) -> np.ndarray:
-            y, x, result = rows[:, 0], rows[:, 1:], []
+            y, x, result = rows[:, 0], rows[:, 1:] if features is None else features(rows[:, 1:]), []
             for columns, coef in tried:
                 own = x[:, columns]
                 value, first, second = loss(y, np.clip(own @ coef, -FARTHEST, FARTHEST))

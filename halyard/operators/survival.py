@@ -81,6 +81,7 @@ class CoxResult:
     n: int
     n_events: int
     converged: bool
+    score: float = float("nan")  # score statistic of all terms, at zero coefficients
 
 
 def _cox_sums(design: DataFrame, beta: np.ndarray, k: int):
@@ -147,19 +148,16 @@ def _cox_step(sums, k: int, ties: str):
     r1 = np.cumsum(sums["s1"], axis=0)
     r2 = np.cumsum(sums["s2"], axis=0)
     d = sums["d"]
-    at = np.nonzero(d > 0)[0]
-    idx = np.repeat(at, d[at])
-    if ties == "efron":
-        frac = np.concatenate([np.arange(n) / n for n in d[at]]) if len(at) else np.zeros(0)
-    else:
-        frac = np.zeros(len(idx))
-    a0 = r0[idx] - frac * sums["d0"][idx]
-    a1 = r1[idx] - frac[:, None] * sums["d1"][idx]
-    a2 = r2[idx] - frac[:, None, None] * sums["d2"][idx]
-    mean = a1 / a0[:, None]
-    ll = float(sums["de"].sum() - np.log(a0).sum())
-    g = sums["dx"].sum(axis=0) - mean.sum(axis=0)
-    h = (a2 / a0[:, None, None]).sum(axis=0) - np.einsum("ni,nj->ij", mean, mean)
+    ll, g, h = float(sums["de"].sum()), sums["dx"].sum(axis=0), np.zeros((k, k))
+    for tied in range(int(d.max(initial=0)) if ties == "efron" else 1):
+        at = np.flatnonzero(d > tied)  # times with one more tied event
+        part = tied / d[at]
+        weight = np.ones(len(at)) if ties == "efron" else d[at].astype(float)
+        a0 = r0[at] - part * sums["d0"][at]
+        mean = (r1[at] - part[:, None] * sums["d1"][at]) / a0[:, None]
+        ll -= float(weight @ np.log(a0))
+        g = g - weight @ mean
+        h += np.einsum("n,nij->ij", weight / a0, r2[at] - part[:, None, None] * sums["d2"][at]) - (mean * weight[:, None]).T @ mean
     return ll, g, h
 
 
@@ -182,6 +180,7 @@ def cox_fit(df: DataFrame, time: str, event: str, terms: dict[str, Column], ties
         beta = np.zeros(k)
         ll, g, h = _cox_step(_cox_sums(design, beta, k), k, ties)
         ll0 = ll
+        score = float(g @ np.linalg.pinv(h, hermitian=True) @ g)
         if init and any(init.get(n, 0.0) for n in names):
             start = np.array([init.get(n, 0.0) for n in names])
             ll_s, g_s, h_s = _cox_step(_cox_sums(design, start, k), k, ties)
@@ -206,7 +205,7 @@ def cox_fit(df: DataFrame, time: str, event: str, terms: dict[str, Column], ties
             cov = np.linalg.inv(h)
         except np.linalg.LinAlgError:
             cov = np.linalg.pinv(h)
-        return CoxResult(names, beta, cov, ll, ll0, int(counts["n"]), int(counts["d"] or 0), converged)
+        return CoxResult(names, beta, cov, ll, ll0, int(counts["n"]), int(counts["d"] or 0), converged, score)
     finally:
         design.unpersist()
 
