@@ -7,7 +7,8 @@ shingles belong to only one of them, where D follows from the smaller set's size
 Sets are compared within bands of similar size. Each shingle flips one bit of a sketch with D + 1 words of 64 bits, so two
 sketches differ in no more bits than the sets do in shingles, and a linked pair agrees in at least one whole word. Texts
 are joined on those words. A word with few bits set says little; it is joined with the next word of the ring, in which a
-linked pair differs by one bit at most for one of its common words. Candidates are verified on the sets themselves.
+linked pair differs by one bit at most for one of its common words. Candidates whose brief sketches, of one length for all,
+differ in too many bits are dropped; the rest are verified on the sets themselves.
 
 Equal sets count once. Each remaining one is first compared with the smallest member of the word group it shares most words
 with. Where a sketch word still spans several linked groups, their members are compared too: pair by pair in small word
@@ -32,6 +33,8 @@ from halyard.llm.text import bounds_of, by_slice, mix, raw_bytes, word_bounds, w
 SIZE, PERCENT = 3, 90
 #: Sketch words with fewer bits are joined together with the next one.
 FEW_BITS = 3
+#: Words of the brief sketch that every set has.
+BRIEF = 8
 #: Word groups with more members are compared in blocks.
 SMALL = 8
 #: Shingles in a block, about.
@@ -102,8 +105,17 @@ def sketch_keys(hashes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[n
     return keys[order], np.bincount(owner, minlength=len(counts))
 
 
+def parity_sketches(hashes: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
+    """Sketch of ``width`` words for each set; every member flips one bit."""
+    words = np.zeros((len(counts), width), np.uint64)
+    place = ((hashes >> np.uint64(8)) % np.uint64(width)).astype(np.int64)
+    np.bitwise_xor.at(words, (np.repeat(np.arange(len(counts)), counts), place), np.uint64(1) << (hashes & np.uint64(63)))
+    return words
+
+
 def sketched(text: Column, size: int, percent: int) -> Column:
-    """(n, node, keys): size and hash of each text's set, and its join keys."""
+    """(n, node, brief, keys): size and hash of each text's set, its brief sketch and its join keys."""
+    kind = pa.struct([("n", pa.int64()), ("node", pa.int64()), ("brief", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
 
     def sketch(part: pa.Array) -> pa.Array:
         hashes, counts = shingle_hashes(part, size)
@@ -111,11 +123,13 @@ def sketched(text: Column, size: int, percent: int) -> Column:
         keys, n_keys = sketch_keys(hashes, counts, percent)
         listed = pa.ListArray.from_arrays(pa.array(bounds_of(n_keys).astype(np.int32)), pa.array(keys.view(np.int64)))
         node = mix(np.diff(total) + counts.astype(np.uint64)).view(np.int64)
-        return pa.StructArray.from_arrays([pa.array(counts), pa.array(node), listed], ["n", "node", "keys"])
+        words = parity_sketches(hashes, counts, BRIEF).ravel().view(np.int64)
+        brief = pa.ListArray.from_arrays(pa.array(np.arange(0, len(words) + 1, BRIEF, np.int32)), pa.array(words))
+        return pa.StructArray.from_arrays([pa.array(counts), pa.array(node), brief, listed], ["n", "node", "brief", "keys"])
 
-    @F.arrow_udf("n bigint, node bigint, keys array<bigint>")
+    @F.arrow_udf("n bigint, node bigint, brief array<bigint>, keys array<bigint>")
     def sketches(texts: pa.Array) -> pa.Array:
-        return by_slice(texts, sketch, pa.struct([("n", pa.int64()), ("node", pa.int64()), ("keys", pa.list_(pa.int64()))]))
+        return by_slice(texts, sketch, kind)
 
     return sketches(text)
 
@@ -150,15 +164,26 @@ def linked(a: Column, b: Column, percent: int) -> Column:
     return enough(a, b)
 
 
+def close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes that sizes and brief sketches allow to be linked."""
+    known = sets.select("node", "n", "brief")
+    both = pairs.join(known.toDF("a", "na", "xa"), "a").join(known.toDF("b", "nb", "xb"), "b")
+    bits = F.aggregate(F.zip_with("xa", "xb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    least = F.least("na", "nb")
+    fits = (100 * least >= percent * F.greatest("na", "nb")) & (bits * percent <= (100 - percent) * least)
+    return stored(both.where(fits).select("a", "b"), "pairs")
+
+
 def packed_sets(nodes: DataFrame, sets: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """(node, shingles) for each of the nodes. One text of each is read again."""
-    chosen = stored(sets.join(stored(nodes, "nodes"), "node").groupBy("node").agg(F.min("text_key").alias("text_key")), "chosen")
+    chosen = stored(sets.select("node", "text_key").join(stored(nodes, "nodes"), "node"), "chosen")
     found = texts.join(chosen, "text_key").groupBy("node").agg(F.first("text").alias("text"))
     return stored(found.select("node", packed(F.col("text"), size).alias("shingles")), "sets")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes that are linked."""
+    pairs = close(pairs, sets, percent)
     held = packed_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, texts, size)
     both = pairs.join(held.toDF("a", "x"), "a").join(held.toDF("b", "y"), "b")
     return stored(both.where(linked(F.col("x"), F.col("y"), percent)).select("a", "b"), "links")
@@ -170,10 +195,7 @@ def block_links(group: pa.Table, percent: int) -> pa.Table:
     held = [np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("shingles").combine_chunks()]
     sizes = np.array([len(s) for s in held])
     most = sizes * (100 - percent) // percent
-    width = int(most.max()) * SPREAD // 64 + 1
-    sketches = np.zeros((len(held), width), np.uint64)
-    for sketch, hashes in zip(sketches, held):
-        np.bitwise_xor.at(sketch, ((hashes >> np.uint64(8)) % np.uint64(width)).astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
+    sketches = parity_sketches(np.concatenate(held), sizes, int(most.max()) * SPREAD // 64 + 1)
     label = np.unique(root, return_inverse=True)[1]
     apart = len(np.unique(own)) > 1
     links = []
@@ -190,10 +212,11 @@ def block_links(group: pa.Table, percent: int) -> pa.Table:
 
 
 def dense_links(members: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between the members (key, node, root, n) of large word groups, compared in blocks of bounded size."""
+    """Links between the members (key, node, root) of large word groups, compared in blocks of bounded size."""
     hubs = stored(members.groupBy("key").agg(F.min("node").alias("hub")), "hubs")
     clusters = components(members.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    nodes = stored(members.select("node", "root", "n").distinct().join(clusters.toDF("node", "cluster"), "node"), "nodes")
+    nodes = members.select("node", "root").distinct().join(clusters.toDF("node", "cluster"), "node")
+    nodes = stored(nodes.join(sets.select("node", "n"), "node"), "nodes")
     blocks = nodes.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
     held = packed_sets(nodes.select("node"), sets, texts, size)
     dealt = nodes.join(stored(blocks, "blocks"), "cluster").withColumn("own", F.pmod(F.hash("node"), "blocks")).join(held, "node")
@@ -204,24 +227,22 @@ def dense_links(members: DataFrame, sets: DataFrame, texts: DataFrame, size: int
 
 
 def set_links(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all linked nodes, directly or through others."""
-    keyed = sets.select(F.explode("keys").alias("key"), "node", "n")
+    """Links (a, b) that connect all linked nodes, directly or through others. ``sets`` has one row for each node."""
+    keyed = sets.select(F.explode("keys").alias("key"), "node")
     shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("key", "hub")
-    members = stored(keyed.join(stored(shared, "shared"), "key").distinct(), "members")
+    members = stored(keyed.join(shared.hint("merge"), "key"), "members")
 
     common = members.where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("words"))
     nearest = common.groupBy("node").agg(F.max_by("hub", F.struct("words", "hub")).alias("hub"))
-    first = verified(stored(nearest.select(F.col("node").alias("a"), F.col("hub").alias("b")), "pairs"), sets, texts, size, percent)
+    first = verified(nearest.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets, texts, size, percent)
 
-    named = members.join(components(first), "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
-    grouped = stored(named, "grouped")
+    grouped = stored(members.join(components(first), "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "grouped")
     state = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("held"))
     open_ = stored(grouped.join(stored(state.where("low < high").select("key", "held"), "open"), "key"), "open")
     few = open_.where(F.col("held") <= SMALL)
-    other = few.select("key", F.col("node").alias("b"), F.col("root").alias("rb"), F.col("n").alias("nb"))
-    similar = (F.col("node") < F.col("b")) & (F.col("root") != F.col("rb")) & (100 * F.least("n", "nb") >= percent * F.greatest("n", "nb"))
-    pairs = few.join(other, "key").where(similar).select(F.col("node").alias("a"), "b").distinct()
-    second = verified(stored(pairs, "pairs"), sets, texts, size, percent)
+    other = few.select("key", F.col("node").alias("b"), F.col("root").alias("rb"))
+    pairs = few.join(other, "key").where("node < b and root <> rb").select(F.col("node").alias("a"), "b").distinct()
+    second = verified(pairs, sets, texts, size, percent)
     return first.union(second).union(dense_links(open_.where(F.col("held") > SMALL), sets, texts, size, percent))
 
 
@@ -233,7 +254,8 @@ def linked_groups(docs: DataFrame, doc: str = "doc_id", text: str = "text", size
     rows = docs.select(F.col(doc).alias("doc_id"), F.xxhash64(text).alias("text_key"), sketched(F.col(text), size, percent).alias("set"))
     rows = stored(rows.select("doc_id", "text_key", "set.*"), "sketches")
     full = rows.where("n > 0")
-    classes = components(set_links(full, texts, size, percent))
+    sets = full.groupBy("node").agg(*[F.first(c).alias(c) for c in ("text_key", "n", "brief", "keys")])
+    classes = components(set_links(stored(sets, "nodes"), texts, size, percent))
     least = full.groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
     rooted = stored(least.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node")), "classes")
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "rows", "component_id")
