@@ -5,7 +5,8 @@ more than the texts themselves. Here documents are gathered into blocks of bound
 distinct 64-bit key, the keys travel as sorted packed arrays, and the answers return in the same order. A key
 that stands in every block costs one entry a block, so frequent keys burden no task.
 
-Every block sends one packed row to each range of keys, and there are as many ranges as blocks. For inputs of many
+Every block sends one packed row to each range of keys, and there are four to eight ranges for each block, so that a range's
+rows take little memory. For inputs of many
 terabytes, raise ``BLOCK_BYTES`` with the memory of the executors to keep the number of these rows low.
 """
 
@@ -24,6 +25,8 @@ from halyard.llm.tables import stored_by
 from halyard.llm.text import slices
 
 BLOCK_BYTES = 8 << 20
+#: Ranges of keys for each block, at least.
+RANGES = 4
 
 Arrays = list[np.ndarray]
 
@@ -71,7 +74,7 @@ def answered(table: DataFrame, ask: Callable[..., Arrays], settle: Callable[...,
     ``ask`` gets a block's data and its answers to earlier questions and returns rows as arrays, the first of which holds
     sorted 64-bit keys. ``settle`` gets all rows of a range of keys, in any order, and returns their answers.
     """
-    bits = int(np.ceil(np.log2(max(1, table.count()))))
+    bits = int(np.ceil(np.log2(max(1, RANGES * table.count()))))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,12 +2,14 @@
 
 Pages of one host come from one template. Their trees of block elements are aligned by simple tree matching and
 merged into the host's wrapper, which records for each node whether its text was the same on all pages. Constant
-nodes are template if enough different pages have them, copies of one article counting as one page; among the varying slots, those whose element or class names a menu, a footer, an advert and the
-like are furniture, and the rest is content. If the wrapper has an article element, only that counts.
+nodes outside articles are template if enough different pages have them, copies of one article counting as one page. Among
+the varying slots, those whose element or class names a menu, a footer, an advert and the like are furniture, and the rest
+is content. If the wrapper has an article element, only that counts.
 
 Wrappers are merged within each task first and then per host, so a host with most of the pages is no burden. Null and
 empty pages give an empty text; pages without a host, and hosts of few pages, go by element and class names alone;
-markup that is never closed ends with its parent.
+markup that is never closed ends with its parent. Repeated rows each get their text. Time grows with a page's length, and
+blocks nested beyond a fixed depth are read as parts of the one at that depth, so long and deep pages are no danger.
 """
 
 from __future__ import annotations
@@ -43,10 +45,18 @@ NAMES = re.compile(
     r"notice|popup|modal|comments?|disqus|replies|related|recommended|share|social|newsletter|subscribe|signup|login|search|"
     r"navigation|contentinfo|complementary)(?:$|[\s_-])", re.I
 )
+#: Names of containers that only say which furniture stands beside or in them.
+BESIDE = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without|hide|show)[_-][^\s]+", re.I)
+#: Names that mark an advert also on an inline element.
+ADVERT = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*)(?:$|[\s_-])", re.I)
+#: Elements that never have an end tag.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Blocks nested more deeply are taken as parts of the one at this depth.
+DEEPEST = 150
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(SKIPPED) + r")\b.*?</(?P=raw)\s*>"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*+)(?P<rest>(?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+>", re.S | re.I
+    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*+)(?P<rest>(?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+>", re.S
 )
+ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in SKIPPED}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -55,40 +65,75 @@ class Node:
 
     __slots__ = ("tag", "key", "furniture", "content")
 
-    def __init__(self, tag: str, rest: str = ""):
-        names = " ".join(sorted(a or b or c for a, b, c in NAMED.findall(rest))) if "=" in rest else ""
+    def __init__(self, tag: str, rest: str = "", inside: bool = False):
+        names = " ".join(sorted(names_in(rest)))
         self.tag, self.key = tag, f"{tag} {re.sub('[0-9]+', '', names)}".strip()
-        self.furniture = tag in FURNITURE or bool(names and NAMES.search(names))
+        if tag == "header" and inside:  # an article's own header holds its title
+            names = re.sub("header", "", names, flags=re.I)
+        named = tag not in ("html", "body", "main") and bool(names and NAMES.search(BESIDE.sub("", names)))
+        self.furniture = named or (tag in FURNITURE and not (tag == "header" and inside))
         self.content: list[str | Node] = []
 
 
+def names_in(rest: str) -> list[str]:
+    """Classes, ids and roles among an element's attributes."""
+    return [a or b or c for a, b, c in NAMED.findall(rest)] if "=" in rest else []
+
+
 def parse(page: str) -> Node:
-    """The tree of a page's block elements; inline markup leaves only its text."""
+    """The tree of a page's block elements; inline markup leaves only its text, inline adverts nothing."""
     root = Node("")
     stack, at = [root], 0
-    for match in TOKEN.finditer(page):
-        if match.start() > at:
+    flat: list[tuple[str, bool]] = []  # open elements without a node: deeply nested blocks and inline adverts; is it furniture?
+    hidden = articles = 0
+    endless: set[str] = set()  # skipped elements that are never closed from here on
+    while match := TOKEN.search(page, at):
+        if match.start() > at and not hidden:
             stack[-1].content.append(page[at : match.start()])
         at = match.end()
         tag = (match["tag"] or "").lower()
+        if tag in ENDS and not match["close"] and tag not in endless:
+            if end := ENDS[tag].search(page, at):
+                at = end.end()
+                continue
+            endless.add(tag)
         if tag == "br" or tag == "img":
             stack[-1].content.append(" ")
-        if tag not in BLOCKS:
-            continue
         if match["close"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
+            place = next((i for i in range(len(flat) - 1, -1, -1) if flat[i][0] == tag), None)
+            if place is not None:
+                if tag in BLOCKS:
+                    stack[-1].content.append(Node("hr"))
+                hidden -= sum(gone for _, gone in flat[place:])
+                del flat[place:]
+            elif tag in BLOCKS:
+                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), None)
+                if depth is not None:
+                    articles -= sum(node.tag in ARTICLE for node in stack[depth:])
                     del stack[depth:]
-                    break
+                    flat, hidden = [], 0
+            continue
+        if tag not in BLOCKS:
+            if tag and tag not in VOID and any(ADVERT.search(name) for name in names_in(match["rest"])):
+                flat.append((tag, True))
+                hidden += 1
             continue
-        if tag in ("p", "li", "dt", "dd", "tr", "td", "th") or stack[-1].tag == "p":  # these end an open one
+        if not flat and (tag in ("p", "li", "dt", "dd", "tr", "td", "th") or stack[-1].tag == "p"):  # these end an open one
             if stack[-1].tag == tag or stack[-1].tag == "p":
                 stack.pop()
-        node = Node(tag, match["rest"])
+        node = Node(tag, match["rest"], articles > 0)
+        if flat or len(stack) > DEEPEST:
+            stack[-1].content.append(Node("hr"))
+            if tag != "hr":
+                flat.append((tag, node.furniture))
+                hidden += node.furniture
+            continue
         stack[-1].content.append(node)
         if tag != "hr":
             stack.append(node)
-    stack[-1].content.append(page[at:])
+            articles += tag in ARTICLE
+    if not hidden:
+        stack[-1].content.append(page[at:])
     return root
 
 
@@ -191,10 +236,11 @@ def main_text(root: Node, wrapper: list | None) -> str:
     def varies(node: list) -> bool:
         return node[2] is None or any(map(varies, node[3]))
 
-    def walk(nodes: list[Node], known: list | None) -> None:
-        template = known is not None and known[1] >= LEAST_PAGES and known[2] is not None
+    def walk(nodes: list[Node], known: list | None, within: bool = False) -> None:
         slots = known[3] if known else []
         for node in nodes:
+            inside = within or node.tag == "article"
+            template = not inside and known is not None and known[1] >= LEAST_PAGES and known[2] is not None
             if node.furniture:
                 continue
             groups = grouped(node)
@@ -213,7 +259,7 @@ def main_text(root: Node, wrapper: list | None) -> str:
                 if block and not template:
                     blocks.append(block)
                 if part is not None:
-                    walk([part], of[id(part)])
+                    walk([part], of[id(part)], inside)
 
     def articles(node: Node, known: list | None) -> Iterator[tuple[Node, list | None]]:
         for group in grouped(node):

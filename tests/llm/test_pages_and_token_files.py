@@ -71,3 +71,29 @@ def test_token_counts(spark, tmp_path, block):
                 start, number = at + 1, number + 1
     rows = token_files.token_counts(spark, str(tmp_path), 0, "<u4", block).collect()
     assert Counter((r.path.rsplit("/", 1)[1], r.document, r.start, r.n_tokens) for r in rows) == wanted
+
+
+ODD_MARKUP = {
+    "<div>" * 2000 + "deep" + "</div>" * 2000 + "<p>after</p>": "deep\nafter",
+    "<div>" * 2000 + "<nav>menu</nav>deep<div class='ads'>buy</div>": "deep",
+    '<body class="post has-sidebar"><div class="content no-sidebar"><p>text</p></div><div class="sidebar">links</div></body>': "text",
+    "<header>Site</header><article><header class='entry-header'><h1>Title</h1></header><p>text</p></article>": "Title\ntext",
+    "<p>one <span class='ad'>buy <b>now</b></span>two</p><p>three</p>": "one two\nthree",
+    "<p>one <span class='ad'>buy</p><p>two</p>": "one\ntwo",
+    "<p>text</p>" + "<svg>" * 20000: "text",
+    "<p>a</p><svg><path></svg><p>b</p><script>if (a < b) {}</script>c": "a\nb\nc",
+}
+
+
+@pytest.mark.parametrize("page", ODD_MARKUP)
+def test_odd_markup(page):
+    """Pages made up for the test."""
+    assert pages.main_text(pages.parse(page), None) == ODD_MARKUP[page]
+
+
+def test_headings_that_recur_in_articles_stay(spark):
+    """Pages made up for the test: every recipe has the same headings, and every page the same line above its article."""
+    html = "<div>Welcome to our kitchen</div><article><h1>Cake {0}</h1><h2>Ingredients</h2><p>Flour {0}</p><h2>Steps</h2><p>Bake {0}</p></article>"
+    rows = spark.createDataFrame([(i, "https://cakes.example/", html.format(i)) for i in range(12)], "page_id int, url string, html string")
+    for r in pages.page_texts(rows).collect():
+        assert r.text == "Cake {0}\nIngredients\nFlour {0}\nSteps\nBake {0}".format(r.row.page_id)
