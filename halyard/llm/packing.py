@@ -162,9 +162,9 @@ def sequences(placed: DataFrame) -> DataFrame:
     return placed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
 
 
-def packed_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
-    """Pieces of all documents with their place in a sequence of at most 4096 tokens."""
-    return packed(token_pieces(docs, doc, text, tokenizer_file(tokenizer_dir)))
+def packed_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text", tokenizer_dir: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Pieces of all documents with their place in a sequence of at most 4096 tokens, and on request their token ids."""
+    return packed(token_pieces(docs, doc, text, tokenizer_file(tokenizer_dir), keep_ids=keep_ids))
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:

@@ -199,38 +199,38 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return dealt.mapInArrow(lambda batches: group_links(batches, max_bits), "a bigint, b bigint")
 
 
-def classified(docs: DataFrame, doc: str = "doc_id", text: str = "text", shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, text_key, fingerprint, root, component_id) for each row.
+def classified(docs: DataFrame, doc: str, text: str, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, text_key, fingerprint) for each row, and (fingerprint, least, root) for each distinct fingerprint.
 
-    ``root`` is the smallest fingerprint of the row's class, ``component_id`` its smallest doc_id.
+    ``least`` holds the smallest doc_id of the fingerprint's rows, nulls last, and that row's text_key; ``root`` is the
+    smallest fingerprint of its class.
     """
     prints = docs.select(F.col(doc).alias("doc_id"), F.xxhash64(text).alias("text_key"), simhash(F.col(text), shingle).alias("fingerprint"))
     prints = stored(prints, "prints")
     classes = components(near_links(prints, max_bits))
-    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    rooted = least.join(classes, least["fingerprint"] == classes["node"], "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
-    )
-    rooted = stored(rooted, "classes")
-    named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").drop("least")
-    return prints.join(named, "fingerprint")
+    least = prints.groupBy("fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull().alias("lost"), "doc_id", "text_key")).alias("least"))
+    rooted = least.join(classes, least["fingerprint"] == classes["node"], "left")
+    return prints, stored(rooted.select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "classes")
 
 
 def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for each row; component_id is the smallest doc_id reachable over links."""
-    return classified(docs, doc, text, shingle, max_bits).select("doc_id", "fingerprint", "component_id")
+    prints, classes = classified(docs, doc, text, shingle, max_bits)
+    named = classes.join(classes.groupBy("root").agg(F.min("least")["doc_id"].alias("component_id")), "root")
+    return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each(docs: DataFrame, doc: str = "doc_id", text: str = "text", shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row of each class of near duplicates, the one with the smallest doc_id, with all columns unchanged."""
-    rows = classified(docs, doc, text, shingle, max_bits)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("lost"), "doc_id", "text_key")).alias("first")
-    chosen = rows.groupBy("root").agg(first).select(F.col("first.doc_id").alias("chosen_id"), F.col("first.text_key").alias("chosen_key"))
+    """One row of each class of near duplicates, the one with the smallest doc_id, with all columns unchanged.
+
+    Texts are joined by their doc_id and hash together, so the copies of one text spread over all tasks.
+    """
+    _, classes = classified(docs, doc, text, shingle, max_bits)
+    chosen = classes.groupBy("root").agg(F.min("least").alias("first")).select("first.doc_id", "first.text_key")
+    chosen = chosen.toDF("chosen_id", "chosen_key")
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    key = F.xxhash64(F.col("row")[text])
-    same = F.coalesce(F.col("row")[doc] == F.col("chosen_id"), F.col("row")[doc].isNull() & F.col("chosen_id").isNull())
-    kept = row.withColumn("key", key).join(chosen, (F.col("key") == F.col("chosen_key")) & same)
-    kept = kept.dropDuplicates(["chosen_key", "chosen_id"])  # repeated rows
+    same = F.col("row")[doc].eqNullSafe(F.col("chosen_id")) & F.xxhash64(F.col("row")[text]).eqNullSafe(F.col("chosen_key"))
+    kept = row.join(chosen, same).dropDuplicates(["chosen_id", "chosen_key"])  # repeated rows
     return kept.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.llm.tables import stored
+from halyard.llm.tables import HOT_SHARE, stored
 from halyard.llm.text import bounds_of, by_slice, mix, raw_bytes, slices, word_bounds, word_hashes
 
 LEADING = 3
@@ -149,6 +149,24 @@ def line_report(docs: DataFrame, text: str = "text", least_documents: int = LEAS
     return lines, found.distinct().groupBy("text_key").agg(F.collect_list("line").alias("dropped"))  # bounded by a text's lines
 
 
+def with_dropped(rows: DataFrame, lines: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` with the array ``dropped`` of their text in ``found``, null if it has none.
+
+    Texts with a large share of all copies are few, so theirs are broadcast and the copies are dealt out by row number.
+    """
+    copies = lines.groupBy("text_key").agg(F.count("*").alias("rows"))
+    frequent = copies.where(F.col("rows") > HOT_SHARE * lines.count()).select("text_key")
+    none = F.array().cast("array<bigint>")
+    frequent = stored(frequent.join(found, "text_key", "left").select("text_key", F.coalesce("dropped", none).alias("known")), "frequent")
+    known = F.col("known").isNotNull()
+    dealt = rows.join(F.broadcast(frequent), "text_key", "left").select(
+        "row", "known", known.alias("frequent"), F.when(known, F.monotonically_increasing_id()).otherwise(F.col("text_key")).alias("text_key")
+    )
+    joined = dealt.join(found.withColumn("frequent", F.lit(False)), ["text_key", "frequent"], "left")
+    own = F.when(F.size("known") > 0, F.col("known"))
+    return joined.select("row", F.coalesce(own, "dropped").alias("dropped"))
+
+
 def without_templates(docs: DataFrame, text: str = "text", least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """The documents without template lines, all other columns unchanged."""
 
@@ -160,10 +178,10 @@ def without_templates(docs: DataFrame, text: str = "text", least_documents: int
             at += len(part)
         return pa.concat_arrays(parts)
 
-    _, found = line_report(docs, text, least_documents)
+    lines, found = line_report(docs, text, least_documents)
     names = docs.columns
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.xxhash64(text).alias("text_key"))
-    joined = rows.join(found, "text_key", "left")
+    joined = with_dropped(rows, lines, stored(found, "found"))
     own = F.col("row")[text]
     touched = F.when(F.col("dropped").isNotNull(), own)  # only these texts are handed to Python
     shorter = cut.asNondeterministic()(touched, F.coalesce("dropped", F.array().cast("array<bigint>")))
