@@ -39,8 +39,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the remaining documents into sequences of 4096 tokens."""
-    return packing.packed_documents(docs)
+    """Pack the remaining documents into sequences of 4096 tokens; each piece carries its token ids."""
+    return packing.packed_documents(docs, keep_ids=True)
 
 
 STAGES = [
