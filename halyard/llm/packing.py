@@ -25,7 +25,7 @@ from halyard.llm.text import slices
 from halyard.llm.tokens import encoder, tokenizer_file
 
 CAPACITY, END = 4096, 1
-SLICE = 16 << 20
+SLICE = 4 << 20
 #: Pieces of one length that are numbered in one group, on average.
 NUMBERED = 100_000
 

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from halyard.llm.text import bounds_of, raw_bytes, split_words, word_codes
 
 #: Distinct words kept in a worker's memory; beyond it those met only once are forgotten.
-WORDS_KEPT = 800_000
+WORDS_KEPT = 400_000
 #: Letters that the normaliser keeps as single letters, and marks that always form a token of their own after them.
 LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?#$%&*()-"
 JOINED = 2000
