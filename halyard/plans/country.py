@@ -292,6 +292,33 @@ def factorability(spark: SparkSession, folder: str) -> DataFrame:
     return _small_df(spark, rows, "variable string, kmo double, chi2 double, df int, p_value double")
 
 
+def reliability(r: np.ndarray) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
+    """Of standardised items with correlations ``r``: which are reversed, Cronbach's alpha, alpha without each item,
+    and each item's correlation with the sum of the others.
+
+    An item is reversed if it loads negatively on the first principal component, whose loadings sum to a positive number.
+    """
+    first = np.linalg.eigh(r)[1][:, -1]
+    first = first if first.sum() > 0 else -first
+    sign = np.where(first < 0, -1.0, 1.0)
+    keyed, k = r * np.outer(sign, sign), len(r)
+    total, own = keyed.sum(), keyed.sum(axis=1)
+    rest = total - 2 * own + 1  # variance of the sum of the other items
+    return sign < 0, k / (k - 1) * (1 - k / total), (k - 1) / (k - 2) * (1 - (k - 1) / rest), (own - 1) / np.sqrt(rest)
+
+
+def scale_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the indicators form one scale: Cronbach's alpha, with and without each of them."""
+    r, _ = _correlation_matrix(spark, folder)
+    if np.isfinite(r).all():
+        turned, alpha, without, rest = reliability(r)
+        rows = [dict(indicator=c, reversed=bool(turned[i]), alpha=float(alpha), alpha_without=float(without[i]), item_rest_r=float(rest[i]))
+                for i, c in enumerate(INDICATORS)]
+    else:  # too few complete rows, or a constant indicator
+        rows = [dict(indicator=c) for c in INDICATORS]
+    return _small_df(spark, rows, "indicator string, reversed boolean, alpha double, alpha_without double, item_rest_r double")
+
+
 def _varimax(loadings: np.ndarray, iters: int = 500, tol: float = 1e-10) -> np.ndarray:
     p, k = loadings.shape
     if k < 2:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from halyard.functions import distributions as D
 from halyard.operators import survival as S
+from halyard.operators.association import chi_square_pairs, missing_correlations, mixed_associations, numeric_columns
 from halyard.operators.ordering import average_ranks, equal_count_groups, ordered_prefix, stable_uniform
 from halyard.operators.results import small_frame
 from halyard.session import work_dir
@@ -216,24 +217,9 @@ CATEGORICAL = ["Status", "Drug", "Sex", "Ascites", "Hepatomegaly", "Spiders", "E
 
 
 def cramers_v(spark: SparkSession, folder: str) -> DataFrame:
-    """Cramér's V for every ordered pair of categorical columns, listwise complete.
-
-    Uses chi2 = sum(O^2 / E) - n over observed cells only, so empty cells need
-    no materialisation.
-    """
-    df = _raw(spark, folder).select(F.upper(F.trim("Status")).alias("Status"),
-                                    *[F.col(c).cast("string").alias(c) for c in CATEGORICAL[1:]]).dropna()
-    pairs = [(a, b) for i, a in enumerate(CATEGORICAL) for b in CATEGORICAL[i + 1:]]
-    cells = df.select(F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("va"),
-                                                   F.col(b).alias("vb")) for a, b in pairs])).alias("p")) \
-        .groupBy("p.a", "p.b", "p.va", "p.vb").agg(F.count(F.lit(1)).alias("o"))
-    ra = cells.groupBy("a", "b", "va").agg(F.sum("o").alias("ra"))
-    cb = cells.groupBy("a", "b", "vb").agg(F.sum("o").alias("cb"))
-    n = cells.groupBy("a", "b").agg(F.sum("o").alias("n"), F.countDistinct("va").alias("r"),
-                                    F.countDistinct("vb").alias("c"))
-    j = cells.join(ra, ["a", "b", "va"]).join(cb, ["a", "b", "vb"]).join(n, ["a", "b"])
-    chi = j.groupBy("a", "b", "n", "r", "c").agg(
-        (F.sum(F.col("o") * F.col("o") * F.col("n") / (F.col("ra") * F.col("cb"))) - F.first("n")).alias("chi2"))
+    """Cramér's V for every ordered pair of categorical columns, listwise complete."""
+    df = _raw(spark, folder).select(F.upper(F.trim("Status")).alias("Status"), *CATEGORICAL[1:]).dropna()
+    chi = chi_square_pairs(df, [(a, b) for i, a in enumerate(CATEGORICAL) for b in CATEGORICAL[i + 1:]])
     k = F.least("r", "c") - 1
     v = F.when(k > 0, F.sqrt(F.greatest(F.col("chi2"), F.lit(0.0)) / (F.col("n") * k)))
     one = chi.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "n", v.alias("v"))
@@ -241,6 +227,19 @@ def cramers_v(spark: SparkSession, folder: str) -> DataFrame:
     return both.withColumn("v_rounded", F.bround("v", 2))
 
 
+def mixed_association(spark: SparkSession, folder: str) -> DataFrame:
+    """Association of every pair of clinical columns, each measured as its types require."""
+    df = _raw(spark, folder).drop("ID").withColumn("Status", F.upper(F.trim("Status")))
+    numeric = [c for c in numeric_columns(df) if c != "Stage"]
+    rows = mixed_associations(df, [c for c in df.columns if c not in numeric])
+    return small_frame(spark, rows, "col_a string, col_b string, n bigint, measure string, value double")
+
+
+def missing_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which clinical columns are missing together, and which values go with a missing one."""
+    return missing_correlations(_raw(spark, folder).drop("ID"))
+
+
 def concordance(df: DataFrame, time: str, event: str, risk: str, partitions: int | None = None) -> DataFrame:
     """Harrell's C without forming pairs.
 

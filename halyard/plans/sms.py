@@ -7,6 +7,8 @@ tokenised once and weighted by their count instead of being shuffled again.
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 
 from halyard.functions.porter import stem
 from halyard.functions.scalar import ascii_tokens, word_count
+from halyard.operators.results import small_frame
 from halyard.session import output_path
 from halyard.sources.tables import read_table, write_table
 
@@ -177,6 +180,45 @@ def spam_classifier(spark: SparkSession, folder: str, out_dir: str | None = None
     return results[0].unionByName(results[1])
 
 
+def spam_evidence(train: DataFrame, size: int = VOCAB_SIZE) -> tuple[DataFrame, Column]:
+    """Multinomial naive Bayes with smoothing 1: (term, evidence) for the ``size`` most frequent terms, and the prior log odds.
+
+    ``train`` has one row per message with its ``tokens`` and how many rows are spam and not (``spam``, ``other``).
+    """
+    rows = train.agg(F.coalesce(F.sum("spam"), F.lit(0)).alias("spam"), F.coalesce(F.sum("other"), F.lit(0)).alias("other")).first()
+    terms = train.select(F.explode("tokens").alias("term"), "spam", "other").groupBy("term").agg(F.sum("spam").alias("spam"), F.sum("other").alias("other"))
+    terms = terms.orderBy(F.desc(F.col("spam") + F.col("other")), "term").limit(size)
+    total = terms.agg(F.sum("spam").alias("all_spam"), F.sum("other").alias("all_other"), F.count(F.lit(1)).alias("terms"))
+    chance = lambda n, of: F.log((F.col(n) + 1) / (F.col(of) + F.col("terms")))
+    evidence = chance("spam", "all_spam") - chance("other", "all_other")
+    return terms.join(F.broadcast(total)).select("term", evidence.alias("evidence")), F.lit(math.log((rows["spam"] + 1) / (rows["other"] + 1)))
+
+
+def spam_threshold_curve(spark: SparkSession, folder: str, steps: int = 100) -> DataFrame:
+    """Precision and recall of the naive Bayes spam score at each threshold, on held-out messages.
+
+    Repeated messages are scored once and count as often as they occur. The driver sees one row per threshold.
+    """
+    df = _messages(spark, folder)
+    spam = F.coalesce(F.col("label") == "spam", F.lit(False))
+    messages = df.groupBy(F.coalesce("message", F.lit("")).alias("message")).agg(F.count_if(spam).alias("spam"), F.count_if(~spam).alias("other"))
+    messages = messages.select(F.md5("message").alias("key"), message_tokens("message").alias("tokens"), "spam", "other", split_by_text(messages).alias("held_out"))
+    terms, prior = spam_evidence(messages.where(~F.col("held_out")))
+    words = messages.where("held_out").select("key", "spam", "other", F.explode_outer("tokens").alias("term"))
+    odds = words.join(F.broadcast(terms), "term", "left").groupBy("key", "spam", "other").agg((prior + F.coalesce(F.sum("evidence"), F.lit(0.0))).alias("odds"))
+    score = odds.select("spam", "other", (1 / (1 + F.exp(-F.col("odds")))).alias("score"))
+    near = F.floor(F.col("score") * steps)
+    reached = near + F.when((near + 1) / steps <= F.col("score"), 1).when(near / steps > F.col("score"), -1).otherwise(0)
+    bins = score.groupBy(reached.alias("reached")).agg(F.sum("spam").alias("spam"), F.sum("other").alias("other")).collect()
+    n_spam, n_test = sum(b.spam for b in bins), sum(b.spam + b.other for b in bins)
+    rows = []
+    for i in range(steps + 1):
+        tp, fp = (sum(b[kind] for b in bins if b.reached >= i) for kind in ("spam", "other"))
+        rows.append(dict(threshold=i / steps, n_test=n_test, tp=tp, fp=fp, fn=n_spam - tp, precision=tp / (tp + fp) if tp + fp else None,
+                         recall=tp / n_spam if n_spam else None))
+    return small_frame(spark, rows, "threshold double, n_test bigint, tp bigint, fp bigint, fn bigint, precision double, recall double")
+
+
 LABEL_COUNTS_SQL = """
 SELECT lower(trim(label)) AS label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share,
        count(DISTINCT message) AS n_distinct_messages
