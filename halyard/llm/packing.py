@@ -133,8 +133,13 @@ def packing_plan(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray
 
 
 def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """The pieces with sequence_id and their offset in that sequence; pieces come from ``token_pieces``."""
-    pieces = stored(pieces, "pieces")
+    """The pieces with sequence_id and their offset in that sequence; pieces come from ``token_pieces``.
+
+    Token ids take no part in the numbering of pieces of one length; they are joined to the result by row.
+    """
+    names = pieces.columns
+    whole = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    pieces = whole.drop("ids")
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}  # at most `capacity` rows
     plan = packing_plan(counts, capacity)
     parts = max(1, max(counts.values(), default=0) // NUMBERED)
@@ -153,7 +158,9 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(run[:, 2] + k // run[:, 3]), pa.array(run[:, 4] + k % run[:, 3] * size)], ["sequence_id", "offset"])
 
     placed = numbered.withColumn("at", place.asNondeterministic()("length", F.col("k") - 1 + F.col("before")))
-    return placed.select(*pieces.columns, "at.sequence_id", "at.offset")
+    placed = placed.select(*pieces.columns, "at.sequence_id", "at.offset")
+    result = placed.join(whole.select("row", "ids"), "row") if "ids" in names else placed
+    return result.select(*names, "sequence_id", "offset")
 
 
 def sequences(placed: DataFrame) -> DataFrame:

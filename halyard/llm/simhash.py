@@ -223,14 +223,13 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", sh
 def one_of_each(docs: DataFrame, doc: str = "doc_id", text: str = "text", shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of each class of near duplicates, the one with the smallest doc_id, with all columns unchanged.
 
-    Texts are joined by their doc_id and hash together, so the copies of one text spread over all tasks.
+    Texts are joined by a hash of their doc_id and text together, so the copies of one text spread over all tasks.
     """
     _, classes = classified(docs, doc, text, shingle, max_bits)
-    chosen = classes.groupBy("root").agg(F.min("least").alias("first")).select("first.doc_id", "first.text_key")
-    chosen = chosen.toDF("chosen_id", "chosen_key")
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    same = F.col("row")[doc].eqNullSafe(F.col("chosen_id")) & F.xxhash64(F.col("row")[text]).eqNullSafe(F.col("chosen_key"))
-    kept = row.join(chosen, same).dropDuplicates(["chosen_id", "chosen_key"])  # repeated rows
+    chosen = classes.groupBy("root").agg(F.min("least").alias("first")).select(F.xxhash64("first.doc_id", "first.text_key").alias("mark"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    marked = docs.select(row, F.xxhash64(F.col(doc), F.xxhash64(text)).alias("mark"))
+    kept = marked.join(chosen, "mark").dropDuplicates(["mark"])  # repeated rows
     return kept.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
