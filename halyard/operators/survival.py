@@ -222,3 +222,37 @@ def cox_table(res: CoxResult) -> list[dict]:
                          p_value=D.norm_two_sided(float(z)), lr_statistic=float(2 * (res.loglik - res.loglik0)),
                          neg2_loglik=float(-2 * res.loglik), aic=float(-2 * res.loglik + 2 * p), n=res.n))
     return rows
+
+
+def proportional_hazards(df: DataFrame, time: str, event: str, terms: dict[str, Column]) -> list[dict]:
+    """Test of Grambsch and Therneau on the Schoenfeld residuals of a Cox fit, per term and for all terms.
+
+    Under proportional hazards the residuals don't follow time.  Both tests weigh them by the full covariance of the
+    coefficients, as terms of one model aren't independent.  ``rho`` is the correlation of a term's scaled residuals
+    with time.  Rows without all terms are left out.
+    """
+    names = list(terms)
+    k = len(names)
+    d = df.select(F.col(time).alias("time"), F.col(event).alias("event"), *[terms[n].alias(n) for n in names]).dropna()
+    fit = cox_fit(d, "time", "event", {n: F.col(n) for n in names}, ties="breslow")
+    means = d.agg(*[F.avg(n).alias(n) for n in names]).first()
+    xs = [F.col(n) - F.lit(float(means[n])) for n in names]
+    risk = F.exp(sum((F.lit(float(fit.coef[i])) * xs[i] for i in range(k)), F.lit(0.0)))
+    sums = d.groupBy("time").agg(F.sum(risk).alias("s"), *[F.sum(risk * xs[i]).alias(f"s{i}") for i in range(k)])
+    # one row per distinct time: the sums over those still at risk run over this small table
+    later = Window.orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)
+    sums = sums.select("time", *[F.sum(c).over(later).alias(c) for c in ["s"] + [f"s{i}" for i in range(k)]])
+    left = d.where("event = 1").join(sums, "time").select(
+        F.col("time").cast("double").alias("time"), *[(xs[i] - F.col(f"s{i}") / F.col("s")).alias(f"r{i}") for i in range(k)])
+    agg = left.agg(F.count(F.lit(1)).alias("n"), F.var_pop("time").alias("v"),
+                   *[F.covar_pop(f"r{i}", "time").alias(f"c{i}") for i in range(k)],
+                   *[F.covar_pop(f"r{i}", f"r{j}").alias(f"r{i}_{j}") for i in range(k) for j in range(i, k)]).first()
+    c = np.array([agg[f"c{i}"] for i in range(k)])
+    spread = np.array([[agg[f"r{min(i, j)}_{max(i, j)}"] for j in range(k)] for i in range(k)])
+    scaled, n, v = fit.cov @ c, agg["n"], agg["v"]
+    rho = scaled / np.sqrt(np.diag(fit.cov @ spread @ fit.cov) * v)
+    chi2 = n * n * scaled ** 2 / (np.diag(fit.cov) * v)
+    rows = [dict(term=name, rho=float(rho[i]), chi2=float(chi2[i]), df=1, p_value=D.chi2_sf(float(chi2[i]), 1))
+            for i, name in enumerate(names)]
+    total = float(n * n * (c @ scaled) / v)
+    return rows + [dict(term="GLOBAL", rho=None, chi2=total, df=k, p_value=D.chi2_sf(total, k))]

@@ -2,8 +2,8 @@
 
 Series are long tables ``(key..., seq, value)``.  Lag products come from an
 equi-join on (key, seq - lag) with the lags exploded on one side, so the work
-per series is spread over tasks.  Model fits run per (series, order) group with
-``applyInPandas``; a group is one series, whose length is bounded by its time span.
+per series is spread over tasks.  Models are fitted by regressions on lagged values:
+Spark adds up covariances over all rows, and one small matrix per series is solved.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from halyard.functions import distributions as D
 
@@ -81,128 +82,168 @@ def acf_pacf(acf_df: DataFrame, keys: list[str]) -> DataFrame:
     return acf_df.select(*keys, "lag", "n", "acf").groupBy(*keys).applyInPandas(per_series, schema)
 
 
-def ljung_box(acf_df: DataFrame, keys: list[str], fitdf: int = 0) -> DataFrame:
-    """Portmanteau Q at each lag h from an acf table; df = h - fitdf."""
+def ljung_box(acf_df: DataFrame, keys: list[str], fitdf: int | Column = 0) -> DataFrame:
+    """Portmanteau Q at each lag h from an acf table; df = h - fitdf (a number, or a column made of keys)."""
     w = Window.partitionBy(*keys).orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
     q = F.col("n") * (F.col("n") + 2) * F.sum(F.col("acf") * F.col("acf") / (F.col("n") - F.col("lag"))).over(w)
     out = acf_df.select(*keys, "lag", q.alias("q"), (F.col("lag") - fitdf).cast("int").alias("df"))
     return out.withColumn("p_value", F.when(F.col("df") > 0, D.chi2_sf_col(F.col("q"), F.col("df").cast("double"))))
 
 
-def _ols_stat(y: np.ndarray, x: np.ndarray, j: int) -> tuple[float, float]:
-    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
-    resid = y - x @ beta
-    dof = len(y) - x.shape[1]
-    s2 = resid @ resid / dof
-    cov = s2 * np.linalg.inv(x.T @ x)
-    return float(beta[j]), float(beta[j] / math.sqrt(cov[j, j]))
-
-
-def adf_statistic(values: np.ndarray) -> dict:
-    """ADF regression with constant and trend, lag trunc((n-1)^(1/3))."""
-    y = np.asarray(values, dtype=float)
-    n = len(y)
-    k = int(math.trunc((n - 1) ** (1.0 / 3.0)))
-    dy = np.diff(y)
-    rows, target = [], []
-    for t in range(k + 1, n):
-        # dy index t-1 is y_t - y_{t-1}
-        row = [1.0, float(t + 1), y[t - 1]] + [dy[t - 1 - i] for i in range(1, k + 1)]
-        rows.append(row)
-        target.append(dy[t - 1])
-    gamma, stat = _ols_stat(np.array(target), np.array(rows), 2)
-    return dict(n=n, lag=k, gamma=gamma, statistic=stat)
-
-
-# --- ARIMA(p, 1, q) with drift by conditional sum of squares -------------------------------------
-
-def _nelder_mead(f, x0: np.ndarray, iters: int = 4000, tol: float = 1e-10) -> np.ndarray:
-    n = len(x0)
-    pts = [x0] + [x0 + np.eye(n)[i] * (0.1 if x0[i] == 0 else 0.1 * abs(x0[i]) + 0.05) for i in range(n)]
-    vals = [f(p) for p in pts]
-    for _ in range(iters):
-        order = np.argsort(vals)
-        pts, vals = [pts[i] for i in order], [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
-            break
-        c = np.mean(pts[:-1], axis=0)
-        xr = c + (c - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = c + 2 * (c - pts[-1])
-            fe = f(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = c + 0.5 * (pts[-1] - c)
-            fc = f(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
-                vals = [vals[0]] + [f(p) for p in pts[1:]]
-    return pts[int(np.argmin(vals))]
-
-
-def _css_residuals(w: np.ndarray, mu: float, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    p, q = len(phi), len(theta)
-    z = w - mu
-    e = np.zeros(len(z))
-    for t in range(len(z)):
-        ar = sum(phi[i] * z[t - 1 - i] for i in range(p) if t - 1 - i >= 0)
-        ma = sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
-        e[t] = z[t] - ar - ma
-    return e
-
-
-def arima_fit(values: np.ndarray, p: int, q: int) -> dict:
-    """Fit ARIMA(p,1,q) with drift by conditional sum of squares; information criteria per observation."""
-    y = np.asarray(values, dtype=float)
-    w = np.diff(y)
-    m = max(p, 0)
-
-    def sse(params):
-        mu, phi, theta = params[0], params[1:1 + p], params[1 + p:]
-        if p and np.max(np.abs(np.roots(np.concatenate([[1.0], -phi])))) >= 1.0:
-            return 1e300
-        e = _css_residuals(w, mu, phi, theta)
-        return float(np.sum(e[m:] ** 2))
-
-    x0 = np.concatenate([[w.mean()], np.zeros(p + q)])
-    best = _nelder_mead(sse, x0)
-    e = _css_residuals(w, best[0], best[1:1 + p], best[1 + p:])
-    n_eff = len(w) - m
-    sigma2 = float(np.sum(e[m:] ** 2) / n_eff)
-    k = p + q + 2  # coefficients, drift and variance
-    loglik = -0.5 * n_eff * (math.log(2 * math.pi * sigma2) + 1)
-    aic = -2 * loglik + 2 * k
-    aicc = aic + 2 * k * (k + 1) / max(n_eff - k - 1, 1)
-    bic = -2 * loglik + k * math.log(n_eff)
-    return dict(mu=float(best[0]), phi=best[1:1 + p].tolist(), theta=best[1 + p:].tolist(), sigma2=sigma2,
-                loglik=loglik, n=n_eff, aic=aic / n_eff, aicc=aicc / n_eff, bic=bic / n_eff,
-                residuals=e, start=m)
-
-
-def arima_forecast(values: np.ndarray, fit: dict, horizon: int) -> tuple[np.ndarray, np.ndarray]:
-    """Point forecasts and standard errors for the level, from the fitted differenced model."""
-    y = np.asarray(values, dtype=float)
-    w = list(np.diff(y))
-    e = list(fit["residuals"])
-    phi, theta, mu = np.array(fit["phi"]), np.array(fit["theta"]), fit["mu"]
-    p, q = len(phi), len(theta)
-    fw = []
-    for h in range(horizon):
-        ar = sum(phi[i] * (w[-1 - i] - mu) for i in range(p))
-        ma = sum(theta[j] * e[-1 - j] for j in range(q))
-        nxt = mu + ar + ma
-        fw.append(nxt)
-        w.append(nxt)
-        e.append(0.0)
-    psi = [1.0]
-    for j in range(1, horizon):
-        v = (theta[j - 1] if j - 1 < q else 0.0) + sum(phi[i] * psi[j - 1 - i] for i in range(p) if j - 1 - i >= 0)
-        psi.append(v)
-    cum = np.cumsum(psi)
-    se = np.sqrt(fit["sigma2"] * np.cumsum(cum ** 2))
-    return y[-1] + np.cumsum(fw), se
+def regressions(df: DataFrame, keys: list[str], slots: str, models: list[list[int]]) -> DataFrame:
+    """Least squares of slot 0 of the array column ``slots`` on other slots, for every series and model.
+
+    A model lists the slots that it uses.  Spark adds up the covariances of all slots in one pass, so every model
+    is fitted to the same rows and only one small matrix per series is solved.  Returns the keys, ``model`` (place in
+    ``models``), ``n_rows``, ``intercept``, ``coef`` and ``se`` (one value per slot after the first, 0 and null where
+    unused) and ``rss``.  Constant slots get the coefficient 0.
+    """
+    cells = df.select(*keys, slots, F.posexplode(slots).alias("_i", "_a")).select(
+        *keys, "_i", "_a", F.posexplode(slots).alias("_j", "_b"))
+    cells = cells.groupBy(*keys, "_i", "_j").agg(F.count(F.lit(1)).alias("_n"), F.avg("_a").alias("_mean"),
+                                                 F.covar_pop("_a", "_b").alias("_cov"))
+    schema = df.select(*keys).schema
+    for name, kind in (("model", T.IntegerType()), ("n_rows", T.LongType()), ("intercept", T.DoubleType()),
+                       ("coef", T.ArrayType(T.DoubleType())), ("se", T.ArrayType(T.DoubleType())),
+                       ("rss", T.DoubleType())):
+        schema = schema.add(name, kind)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        size, n = int(pdf["_i"].max()) + 1, int(pdf["_n"].iloc[0])
+        cov, mean = np.zeros((size, size)), np.zeros(size)
+        cov[pdf["_i"], pdf["_j"]] = pdf["_cov"]
+        mean[pdf["_i"]] = pdf["_mean"]
+        rows = []
+        for number, model in enumerate(models):
+            used = [i for i in model if cov[i, i] > 0]
+            inverse = np.linalg.pinv(cov[np.ix_(used, used)], hermitian=True) if used else np.zeros((0, 0))
+            b = inverse @ cov[used, 0]
+            rss = max(n * float(cov[0, 0] - b @ cov[used, 0]), 0.0)
+            free = n - len(used) - 1
+            coef, se = np.zeros(size), [None] * size
+            coef[used] = b
+            for place, i in enumerate(used):
+                se[i] = math.sqrt(rss / free * inverse[place, place] / n) if free > 0 else None
+            rows.append([*pdf[keys].iloc[0], number, n, float(mean[0] - coef @ mean), coef[1:].tolist(), se[1:], rss])
+        return pd.DataFrame(rows, columns=schema.names)
+
+    return cells.groupBy(*keys).applyInPandas(solve, schema)
+
+
+def _dot(coef: str, values: str) -> Column:
+    return F.aggregate(F.zip_with(coef, values, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+
+
+def _numbered(df: DataFrame, keys: list[str], seq: str, value: str) -> tuple[DataFrame, WindowSpec]:
+    """Rows with a value, their place ``_at`` in the series and its length ``n``; and the series' order."""
+    order = Window.partitionBy(*keys).orderBy(seq)
+    known = df.where(F.col(value).isNotNull())
+    return known.withColumns({"_at": F.row_number().over(order),
+                              "n": F.count(F.lit(1)).over(Window.partitionBy(*keys))}), order
+
+
+def adf(df: DataFrame, keys: list[str], seq: str, value: str) -> DataFrame:
+    """Augmented Dickey-Fuller regression with constant and trend, lag trunc((n - 1)^(1/3)), per series.
+
+    ``gamma`` is the coefficient of the previous value and ``statistic`` its t value, null where the series is too
+    short or constant.
+    """
+    rows, order = _numbered(df, keys, seq, value)
+    rows = rows.withColumn("lag", F.pow(F.col("n") - 1, F.lit(1.0 / 3.0)).cast("int"))
+    most = rows.agg(F.max("lag")).first()[0] or 0
+    rows = rows.withColumn("_d", F.col(value) - F.lag(value).over(order))
+    past = [F.when(F.col("lag") >= i, F.lag("_d", i).over(order)).otherwise(0.0) for i in range(1, most + 1)]
+    rows = rows.withColumn("_x", F.array("_d", F.col("_at").cast("double"), F.lag(value).over(order), *past))
+    fits = regressions(rows.where(F.col("_at") > F.col("lag") + 1), [*keys, "n", "lag"], "_x",
+                       [list(range(1, most + 3))])
+    gamma = F.when(F.col("se")[1].isNotNull(), F.col("coef")[1])
+    return fits.select(*keys, "n", "lag", gamma.alias("gamma"), F.try_divide(gamma, F.col("se")[1]).alias("statistic"))
+
+
+# --- ARIMA(p, 1, q) with drift by two regressions ------------------------------------------------
+
+def arima_rows(df: DataFrame, keys: list[str], seq: str, value: str, p: int, q: int, depth: int = 12) -> DataFrame:
+    """First differences ``x`` with ``past``: the p differences and q shocks before them.
+
+    The shocks are the residuals ``e`` of an autoregression over ``depth`` differences (a fifth of the series if that
+    is fewer), as in the method of Hannan and Rissanen.  Rows without a full past are left out, so all orders up to
+    (p, q) are fitted to the same observations.
+    """
+    order = Window.partitionBy(*keys).orderBy(seq)
+    diffs = df.where(F.col(value).isNotNull()).withColumn("x", F.col(value) - F.lag(value).over(order))
+    rows, order = _numbered(diffs, keys, seq, "x")
+    rows = rows.withColumn("_depth", F.least(F.lit(depth), F.floor(F.col("n") / 5)))
+    lags = [F.when(F.col("_depth") >= i, F.lag("x", i).over(order)).otherwise(0.0) for i in range(1, depth + 1)]
+    rows = rows.withColumn("_lags", F.array(*lags)).where(F.col("_at") > F.col("_depth"))
+    long_fit = regressions(rows.withColumn("_x", F.concat(F.array("x"), "_lags")), keys, "_x",
+                           [list(range(1, depth + 1))]).select(*keys, "intercept", "coef")
+    rows = rows.join(long_fit, keys).withColumn("e", F.col("x") - F.col("intercept") - _dot("coef", "_lags"))
+    past = F.array(*[F.lag("x", i).over(order) for i in range(1, p + 1)],
+                   *[F.lag("e", i).over(order) for i in range(1, q + 1)])
+    rows = rows.withColumn("past", past).where(F.forall("past", lambda v: v.isNotNull()))
+    return rows.drop("_at", "_depth", "_lags", "n", "intercept", "coef")
+
+
+@F.pandas_udf(T.BooleanType())
+def _stationary(phi: pd.Series) -> pd.Series:
+    return phi.map(lambda c: bool(np.all(np.abs(np.roots(np.concatenate([[1.0], -np.asarray(c)]))) < 1)))
+
+
+def arima_fits(rows: DataFrame, keys: list[str], orders: list[tuple[int, int]], p: int, q: int) -> DataFrame:
+    """Every (p, 1, q) order fitted to the rows of ``arima_rows``, ranked by AIC per observation.
+
+    Orders whose differences wouldn't settle (``stationary`` is false) come last.
+    """
+    models = [[*range(1, a + 1), *range(p + 1, p + b + 1)] for a, b in orders]
+    fits = regressions(rows.withColumn("_x", F.concat(F.array("x"), "past")), keys, "_x", models)
+    n, k = F.col("n_rows"), F.col("p") + F.col("q") + 2  # drift and variance count as well
+    fits = fits.withColumns({
+        "p": F.array(*[F.lit(a) for a, _ in orders])[F.col("model")], "d": F.lit(1),
+        "q": F.array(*[F.lit(b) for _, b in orders])[F.col("model")],
+        "sigma2": F.col("rss") / n, "stationary": _stationary(F.slice("coef", 1, p))})
+    fits = fits.withColumn("loglik", -n / 2 * (F.log(2 * math.pi * F.col("sigma2")) + 1))
+    fits = fits.withColumns({
+        "aic": (-2 * F.col("loglik") + 2 * k) / n,
+        "aicc": (-2 * F.col("loglik") + 2 * k + F.try_divide(2 * k * (k + 1), F.greatest(n - k - 1, F.lit(1)))) / n,
+        "bic": (-2 * F.col("loglik") + k * F.log(n)) / n})
+    best_first = Window.partitionBy(*keys).orderBy(F.desc("stationary"), "aic", "p", "q")
+    return fits.withColumn("rank", F.row_number().over(best_first)).drop("model", "se", "rss")
+
+
+def arima_residuals(rows: DataFrame, fit: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with the ``residual`` of their series' fit, and that in units of its standard deviation."""
+    joined = rows.join(fit.select(*keys, "p", "q", "intercept", "coef", "sigma2"), keys)
+    joined = joined.withColumn("residual", F.col("x") - F.col("intercept") - _dot("coef", "past"))
+    return joined.withColumn("std_residual", F.try_divide(F.col("residual"), F.sqrt("sigma2"))).drop("coef", "intercept")
+
+
+def arima_forecasts(rows: DataFrame, fit: DataFrame, keys: list[str], seq: str, value: str, p: int, q: int,
+                    horizon: int) -> DataFrame:
+    """Levels 1 to ``horizon`` steps ahead of every series, with standard errors: (keys..., h, forecast, se)."""
+    recent = F.struct(F.col(value).alias("level"),
+                      F.concat(F.array("x"), F.slice("past", 1, p)).alias("x"),
+                      F.concat(F.array("e"), F.slice("past", p + 1, q)).alias("e"))
+    last = rows.groupBy(*keys).agg(F.max_by(recent, seq).alias("_last")).select(*keys, "_last.*")
+    state = last.join(fit.select(*keys, "intercept", "coef", "sigma2"), keys)
+    schema = state.select(*keys).schema.add("h", T.IntegerType()).add("forecast", "double").add("se", "double")
+
+    def ahead(batches):
+        for batch in batches:
+            out = []
+            for s in batch.to_dict("records"):
+                phi, theta = np.asarray(s["coef"][:p]), np.asarray(s["coef"][p:])
+                x, e = list(s["x"])[::-1], list(s["e"])[::-1]
+                level, weights, spread = s["level"], [], 0.0
+                for h in range(horizon):
+                    x.append(s["intercept"] + sum(phi[i] * x[-1 - i] for i in range(p))
+                             + sum(theta[j] * e[-1 - j] for j in range(q)))
+                    e.append(0.0)
+                    level += x[-1]
+                    # the weight of a shock h steps ago in today's difference; its sum is the weight in the level
+                    weights.append(1.0 if h == 0 else sum(phi[i] * weights[h - 1 - i] for i in range(min(p, h)))
+                                   + (theta[h - 1] if h <= q else 0.0))
+                    spread += sum(weights) ** 2
+                    out.append([*(s[k] for k in keys), h + 1, level, math.sqrt(s["sigma2"] * spread)])
+            yield pd.DataFrame(out, columns=schema.names)
+
+    return state.mapInPandas(ahead, schema)

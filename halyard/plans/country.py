@@ -40,9 +40,13 @@ def clean_panel(raw: DataFrame) -> DataFrame:
 
 
 def panel_clean(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Fill the panel and write it as a table; returns the written table."""
+    """Fill the panel and write it as a table, with a profile of missing values before and after beside it.
+
+    Returns the written panel; the profile lies in the folder whose name ends in ``_missing``.
+    """
     path = output_path(spark, "country_panel_clean", out_dir)
     write_table(clean_panel(_raw(spark, folder)), path)
+    write_table(missing_before_after(spark, folder), f"{path}_missing")
     return spark.read.parquet(path)
 
 

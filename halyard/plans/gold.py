@@ -6,17 +6,15 @@ table is one such series.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.functions import distributions as D
 from halyard.operators import timeseries as TS
 from halyard.sources.tables import read_table
 
 START = "1979-01-01"
 ORDERS = [(1, 0), (2, 0), (3, 0), (0, 1), (0, 2), (2, 1)]
+MOST_P, MOST_Q = 3, 2  # the highest orders among these
 KEYS = ["series"]
 
 
@@ -52,101 +50,52 @@ def ljung_box(spark: SparkSession, folder: str, max_lag: int = 20) -> DataFrame:
 
 
 def adf(spark: SparkSession, folder: str) -> DataFrame:
-    """ADF statistics for the level and the first difference, per series."""
-    m = _monthly(spark, folder)
+    """Unit-root statistics of the monthly level and of its first difference."""
+    level = _monthly(spark, folder).select(F.lit("level").alias("series"), "seq", F.col("value").alias("x"))
+    diff = _diffs(spark, folder).select(F.lit("diff1").alias("series"), "seq", "x")
+    return TS.adf(level.unionByName(diff), KEYS, "seq", "x").select("series", "n", "lag", "gamma", "statistic")
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = pdf.sort_values("seq")["value"].to_numpy(dtype=float)
-        rows = []
-        for name, vals in (("level", y), ("diff1", np.diff(y))):
-            r = TS.adf_statistic(vals)
-            rows.append(dict(series_key=pdf["series"].iloc[0], series=name, **r))
-        return pd.DataFrame(rows)[["series_key", "series", "n", "lag", "gamma", "statistic"]]
 
-    out = m.select("series", "seq", "value").groupBy("series").applyInPandas(
-        per_series, "series_key string, series string, n long, lag int, gamma double, statistic double")
-    return out.select("series", "n", "lag", "gamma", "statistic")
-
-
-FIT_SCHEMA = "series string, p int, d int, q int, aic double, aicc double, bic double, sigma2 double, loglik double"
-
-
-def _fit_orders(m: DataFrame, orders) -> DataFrame:
-    grid = m.sparkSession.createDataFrame([(p, q) for p, q in orders], "p int, q int")
-    data = m.select("series", "seq", "value").crossJoin(F.broadcast(grid))
-
-    def per_order(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = pdf.sort_values("seq")["value"].to_numpy(dtype=float)
-        p, q = int(pdf["p"].iloc[0]), int(pdf["q"].iloc[0])
-        f = TS.arima_fit(y, p, q)
-        return pd.DataFrame([dict(series=pdf["series"].iloc[0], p=p, d=1, q=q, aic=f["aic"], aicc=f["aicc"],
-                                  bic=f["bic"], sigma2=f["sigma2"], loglik=f["loglik"])])
-
-    return data.groupBy("series", "p", "q").applyInPandas(per_order, FIT_SCHEMA)
+def _arima(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of the monthly differences with their past, and all fitted orders."""
+    rows = TS.arima_rows(_monthly(spark, folder), KEYS, "seq", "value", MOST_P, MOST_Q)
+    return rows, TS.arima_fits(rows, KEYS, ORDERS, MOST_P, MOST_Q)
 
 
 def arima_select(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit each candidate order with drift (one task per series and order) and rank by per-observation AIC."""
-    fits = _fit_orders(_monthly(spark, folder), ORDERS)
-    from pyspark.sql import Window
-    w = Window.partitionBy("series").orderBy("aic", "p", "q")
-    return fits.withColumn("rank", F.row_number().over(w).cast("int")).select(
-        "rank", F.concat(F.lit("ARIMA("), F.col("p"), F.lit(",1,"), F.col("q"), F.lit(")")).alias("model"),
-        "p", "d", "q", "aic", "aicc", "bic", "sigma2", "loglik")
-
-
-def _best_order(spark: SparkSession, folder: str) -> tuple[int, int]:
-    best = arima_select(spark, folder).where(F.col("rank") == 1).select("p", "q").collect()[0]
-    return int(best["p"]), int(best["q"])
+    """Candidate orders with drift, all fitted to the same months, ranked by AIC per observation."""
+    _, fits = _arima(spark, folder)
+    return fits.select("rank", F.format_string("ARIMA(%d,1,%d)", "p", "q").alias("model"), "p", "d", "q", "n_rows",
+                       "aic", "aicc", "bic", "sigma2", "loglik", "stationary")
 
 
 def forecast(spark: SparkSession, folder: str, horizon: int = 12) -> DataFrame:
     """Forecast the chosen model ``horizon`` months ahead with standard errors and 95% bounds."""
-    p, q = _best_order(spark, folder)
-    m = _monthly(spark, folder)
-
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq")
-        y = pdf["value"].to_numpy(dtype=float)
-        fit = TS.arima_fit(y, p, q)
-        mean, se = TS.arima_forecast(y, fit, horizon)
-        last = pd.Timestamp(pdf["month"].iloc[-1])
-        months = [(last + pd.DateOffset(months=h + 1)).date() for h in range(horizon)]
-        return pd.DataFrame(dict(h=list(range(1, horizon + 1)), month=months, forecast=mean, se=se,
-                                 lo95=mean - 1.959964 * se, hi95=mean + 1.959964 * se))
-
-    return m.select("series", "seq", "month", "value").groupBy("series").applyInPandas(
-        per_series, "h int, month date, forecast double, se double, lo95 double, hi95 double")
+    rows, fits = _arima(spark, folder)
+    ahead = TS.arima_forecasts(rows, fits.where("rank = 1"), KEYS, "seq", "value", MOST_P, MOST_Q, horizon)
+    last = _monthly(spark, folder).groupBy(*KEYS).agg(F.max("month").alias("_last"))
+    return ahead.join(last, KEYS).select(
+        "h", F.add_months("_last", F.col("h")).alias("month"), "forecast", "se",
+        (F.col("forecast") - 1.959964 * F.col("se")).alias("lo95"),
+        (F.col("forecast") + 1.959964 * F.col("se")).alias("hi95"))
 
 
 def residual_checks(spark: SparkSession, folder: str, max_lag: int = 20) -> DataFrame:
-    """Standardised residuals of the chosen fit and Ljung-Box p-values by lag (df reduced by p + q)."""
-    p, q = _best_order(spark, folder)
-    m = _monthly(spark, folder)
-
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq")
-        y = pdf["value"].to_numpy(dtype=float)
-        fit = TS.arima_fit(y, p, q)
-        e = fit["residuals"][fit["start"]:]
-        n = len(e)
-        z = (e - e.mean())
-        den = float(np.sum(z * z))
-        rows = []
-        qstat = 0.0
-        for k in range(1, max_lag + 1):
-            r = float(np.sum(z[k:] * z[:-k]) / den) if den > 0 else float("nan")
-            qstat += r * r / (n - k)
-            qv = n * (n + 2) * qstat
-            dof = k - p - q
-            rows.append(dict(lag=k, acf=r, q=qv, df=dof, p_value=D.chi2_sf(qv, dof) if dof > 0 else None,
-                             sd_resid=float(np.sqrt(fit["sigma2"])), n_resid=n,
-                             max_abs_std_resid=float(np.max(np.abs(e / np.sqrt(fit["sigma2"]))))))
-        return pd.DataFrame(rows)
-
-    return m.select("series", "seq", "value").groupBy("series").applyInPandas(
-        per_series, "lag int, acf double, q double, df int, p_value double, sd_resid double, n_resid int, "
-                    "max_abs_std_resid double")
+    """What the chosen model leaves unexplained, and whether it still holds a pattern.
+
+    Rows of kind ``residual`` hold a month's residual in standard deviations.  Rows of kind ``ljung_box`` hold the
+    test statistic over lags 1 to ``at``, its degrees of freedom (reduced by p + q) and its p-value.
+    """
+    rows, fits = _arima(spark, folder)
+    left = TS.arima_residuals(rows, fits.where("rank = 1"), KEYS).withColumn("n_terms", F.col("p") + F.col("q"))
+    keys = [*KEYS, "n_terms"]
+    tests = TS.ljung_box(TS.acf(left.select(*keys, "seq", "residual"), keys, "seq", "residual", max_lag), keys,
+                         F.col("n_terms"))
+    return left.select(F.lit("residual").alias("kind"), F.col("seq").alias("at"), "month",
+                       F.col("std_residual").alias("value"), F.lit(None).cast("int").alias("df"),
+                       F.lit(None).cast("double").alias("p_value")).unionByName(
+        tests.select(F.lit("ljung_box").alias("kind"), F.col("lag").alias("at"), F.lit(None).cast("date").alias("month"),
+                     F.col("q").alias("value"), "df", "p_value"))
 
 
 MONTHLY_SERIES_SQL = """

@@ -6,14 +6,15 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from halyard.functions import distributions as D
 from halyard.operators import survival as S
 from halyard.operators.association import chi_square_pairs, missing_correlations, mixed_associations, numeric_columns
+from halyard.operators.moments import linear_predictor
 from halyard.operators.ordering import average_ranks, equal_count_groups, ordered_prefix, stable_uniform
+from halyard.operators.passes import summed
 from halyard.operators.results import small_frame
 from halyard.session import work_dir
 from halyard.sources.tables import read_table
@@ -125,38 +126,9 @@ def cox_stepwise(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ph_test(spark: SparkSession, folder: str) -> DataFrame:
-    """Proportional-hazards check: correlation of Schoenfeld residuals with event time per term.
-
-    The statistic per term is (events) * r^2, referred to chi-square with 1 df,
-    and the global statistic is their sum with p degrees of freedom.
-    """
-    df = _fu(spark, folder)
-    terms = cox_terms()
-    names = list(terms)
-    d = df.select("time", "event", *[terms[n].alias(n) for n in names]).dropna()
-    res = S.cox_fit(d, "time", "event", {n: F.col(n) for n in names}, ties="breslow")
-    means = d.agg(*[F.avg(n).alias(n) for n in names]).collect()[0]
-    k = len(names)
-    xs = [F.col(n) - F.lit(float(means[n])) for n in names]
-    eta = sum((F.lit(float(res.coef[i])) * xs[i] for i in range(k)), F.lit(0.0))
-    per_time = d.groupBy("time").agg(F.sum(F.exp(eta)).alias("sz"), *[F.sum(F.exp(eta) * xs[i]).alias(f"sx{i}")
-                                                                     for i in range(k)])
-    # One row per distinct follow-up time: the risk-set sums are a running sum over that small table.
-    w = Window.orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    risk = per_time.select("time", *[F.sum(c).over(w).alias(c) for c in ["sz"] + [f"sx{i}" for i in range(k)]])
-    ev = d.where(F.col("event") == 1).select("time", *[xs[i].alias(f"x{i}") for i in range(k)])
-    j = ev.join(risk, "time")
-    resid = j.select("time", *[(F.col(f"x{i}") - F.col(f"sx{i}") / F.col("sz")).alias(f"r{i}") for i in range(k)])
-    agg = resid.agg(F.count(F.lit(1)).alias("n"), *[F.corr(f"r{i}", F.col("time").cast("double")).alias(f"c{i}")
-                                                    for i in range(k)]).collect()[0]
-    rows, total = [], 0.0
-    for i, n in enumerate(names):
-        r = agg[f"c{i}"]
-        chi = agg["n"] * r * r if r is not None else None
-        total += chi or 0.0
-        rows.append(dict(term=n, rho=r, chi2=chi, df=1, p_value=D.chi2_sf(chi, 1)))
-    rows.append(dict(term="GLOBAL", rho=None, chi2=total, df=k, p_value=D.chi2_sf(total, k)))
-    return small_frame(spark, rows, "term string, rho double, chi2 double, df int, p_value double")
+    """Whether the hazard ratios of the Cox model stay the same over time, per term and for all together."""
+    return small_frame(spark, S.proportional_hazards(_fu(spark, folder), "time", "event", cox_terms()),
+                       "term string, rho double, chi2 double, df int, p_value double")
 
 
 def hazard_by_risk_tertile(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,103 +365,121 @@ def time_auc(spark: SparkSession, folder: str, risk: str = "Bilirubin") -> DataF
 LABS = ["Bilirubin", "Cholesterol", "Albumin", "Copper", "Alk_Phos", "SGOT", "Tryglicerides", "Platelets", "Prothrombin"]
 
 
-def iterative_impute(spark: SparkSession, folder: str, rounds: int = 3) -> DataFrame:
+def iterative_impute(spark: SparkSession, folder: str, rounds: int = 10, tolerance: float = 1e-3) -> DataFrame:
     """Fill missing labs by regressing each incomplete column on the others, in rounds.
 
-    Each round fits one least-squares model per column (centred moments over the
-    rows where that column was observed, using the current fill of the others),
-    refills all originally missing cells at once, and checkpoints the table so
-    that the plan stays one projection deep.
+    Cells start at the column mean.  A round adds up the cross products of all columns in one pass, fits every column
+    on the rows where it was observed, and refills all missing cells at once.  Rounds end once no coefficient
+    (in standard units) moves by more than ``tolerance``.  A column without any value stays empty.
     """
-    from halyard.operators import moments as M
-    raw = _raw(spark, folder).select("ID", *LABS)
+    raw = _raw(spark, folder).select("ID", *[F.col(c).cast("double").alias(c) for c in LABS])
     work_dir(spark)
-    cur = raw.select("ID", *[F.col(c).alias(f"_orig_{c}") for c in LABS], *LABS)
-    meds = cur.agg(*[F.median(c).alias(c) for c in LABS]).collect()[0]
-    cur = cur.select("ID", *[f"_orig_{c}" for c in LABS],
-                     *[F.coalesce(F.col(c), F.lit(float(meds[c] or 0.0))).alias(c) for c in LABS]).checkpoint()
-    for _ in range(rounds):
-        updates = {}
-        for c in LABS:
-            others = [o for o in LABS if o != c]
-            m = M.centered_moments(cur.where(F.col(f"_orig_{c}").isNotNull()), {x: F.col(x) for x in [c] + others})
-            if m.n <= len(others) + 1:
-                continue
-            res = M.ols_from_moments(m, c, others)
-            pred = M.linear_predictor(res.coef, [F.lit(1.0)] + [F.col(o) for o in others])
-            updates[c] = F.coalesce(F.col(f"_orig_{c}"), pred)
-        cur = cur.withColumns(updates).checkpoint()
-    return cur.select("ID", *LABS, *[F.col(f"_orig_{c}").isNull().alias(f"{c}_imputed") for c in LABS])
+    stats = raw.agg(*[F.avg(c).alias(f"m_{c}") for c in LABS], *[F.stddev_pop(c).alias(f"s_{c}") for c in LABS]).first()
+    labs = [c for c in LABS if stats[f"m_{c}"] is not None]
+    mean = {c: stats[f"m_{c}"] for c in labs}
+    scale = {c: stats[f"s_{c}"] or 1.0 for c in labs}
+    k = len(labs)
+    # z-scores, 0 where missing, beside the original values
+    cur = raw.select("*", *[F.coalesce((F.col(c) - mean[c]) / scale[c], F.lit(0.0)).alias(f"_{c}") for c in labs])
+    cur = cur.checkpoint()
+    before = np.zeros((k, k + 1))
+    for _ in range(rounds if k else 0):
+        def products(rows):
+            x = np.column_stack([np.ones(len(rows)), rows[:, :k]])
+            return np.concatenate([(x[known > 0].T @ x[known > 0]).ravel() for known in rows[:, k:].T])
+
+        design = cur.select(*[f"_{c}" for c in labs], *[F.col(c).isNotNull().cast("double").alias(f"k_{c}") for c in labs])
+        cross = summed(design, products, k * (k + 1) ** 2).reshape(k, k + 1, k + 1)
+        coef = np.zeros((k, k + 1))
+        for i in range(k):
+            others = [j for j in range(k + 1) if j != i + 1]
+            coef[i, others] = np.linalg.lstsq(cross[i][np.ix_(others, others)], cross[i][others, i + 1], rcond=None)[0]
+        ones = [F.lit(1.0)] + [F.col(f"_{c}") for c in labs]
+        cur = cur.withColumns({f"_{c}": F.when(F.col(c).isNull(), linear_predictor(coef[i], ones)).otherwise(F.col(f"_{c}"))
+                               for i, c in enumerate(labs)}).checkpoint()
+        if np.max(np.abs(coef - before)) < tolerance:
+            break
+        before = coef
+    filled = [F.coalesce(F.col(c), F.col(f"_{c}") * scale[c] + mean[c]).alias(c) if c in mean else F.col(c) for c in LABS]
+    return cur.select("ID", *filled, *[F.col(c).isNull().alias(f"{c}_imputed") for c in LABS])
 
 
 FOREST_CATEGORICAL = ["Drug", "Sex", "Ascites", "Hepatomegaly", "Spiders", "Edema", "Stage"]
 
 
-def forest_impute(spark: SparkSession, folder: str, rounds: int = 2, holdout_percent: int = 10,
+def forest_impute(spark: SparkSession, folder: str, rounds: int = 10, holdout_percent: int = 10,
                   seed: int = 42) -> DataFrame:
-    """Iterative forest imputation of labs (regression forests) and clinical categories (classification forests).
-
-    Cells start at the column median or mode.  Each round visits the columns from
-    fewest to most missing, fits a forest on the rows where the column is known
-    (other columns, at their current fill, as features) and refills its unknown
-    cells; the table is checkpointed after every round.  A hash-chosen
-    ``holdout_percent`` of the known cells of each column is hidden at the start
-    and imputed like the rest, giving the fill's error: NRMSE (root mean squared
-    error over the variance of the true values) for labs, misclassified share for
-    categories.  The imputed table is not returned; one row per column is.
+    """Every case with its missing labs (regression forests) and clinical categories (classification forests) filled.
+
+    Cells start at the column median or mode.  Each round fits a forest for every column with gaps, on the rows where
+    it is known and with the fill of the other columns as features, and then refills all unknown cells at once.
+    Rounds end once the fill no longer moves less than in the round before; that earlier fill counts.
+    A hash-chosen ``holdout_percent`` of the known cells of each column is hidden and imputed like the rest, and put
+    back in the result.  Its errors stand in two maps by column: ``nrmse`` (root mean squared error over the standard
+    deviation of the true values) for labs, ``misclassified_share`` for categories.  A column without any value stays
+    empty.
     """
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import StringIndexer, VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
     work_dir(spark)
-    cats = FOREST_CATEGORICAL
-    raw = _raw(spark, folder).select("ID", *LABS, *[F.col(c).cast("string").alias(c) for c in cats])
-    indexed = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep",
-                            stringOrderType="alphabetAsc").fit(raw.dropna(subset=cats, how="all")).transform(raw)
-    # unknown categories map to the extra index; turn them back into missing
-    cols = LABS + [f"{c}_i" for c in cats]
-    base = indexed.select("ID", *LABS, *[F.when(F.col(c).isNotNull(), F.col(f"{c}_i")).alias(f"{c}_i") for c in cats])
-    hide = {c: stable_uniform(seed, "ID", F.lit(c)) * 100 < holdout_percent for c in cols}
-    truth = base.select("ID", *[F.col(c).alias(f"_true_{c}") for c in cols],
-                        *[(F.col(c).isNotNull() & hide[c]).alias(f"_held_{c}") for c in cols])
-    masked = base.select("ID", *[F.when(~hide[c], F.col(c)).alias(c) for c in cols])
-    known = masked.select("ID", *[F.col(c).isNotNull().alias(f"_known_{c}") for c in cols])
-    stats = masked.agg(*[F.median(c).alias(c) for c in LABS], *[F.mode(c, True).alias(c) for c in cols[len(LABS):]]) \
-        .collect()[0]
-    cur = masked.join(known, "ID").select("ID", *[f"_known_{c}" for c in cols],
-                                          *[F.coalesce(F.col(c), F.lit(float(stats[c] or 0.0))).alias(c) for c in cols])
-    cur = cur.checkpoint()
-    n_missing = {c: v for c, v in zip(cols, cur.agg(*[F.count_if(~F.col(f"_known_{c}")) for c in cols]).collect()[0])}
-    order = sorted(cols, key=lambda c: (n_missing[c], c))
-    for _ in range(rounds):
-        for c in order:
-            if n_missing[c] == 0:
-                continue
-            others = [o for o in cols if o != c]
-            data = VectorAssembler(inputCols=others, outputCol="features").transform(cur)
-            if c in LABS:
-                est = RandomForestRegressor(labelCol=c, numTrees=20, maxDepth=8, seed=seed)
-            else:
-                est = RandomForestClassifier(labelCol=c, numTrees=20, maxDepth=8, seed=seed)
-            model = est.fit(data.where(F.col(f"_known_{c}")))
-            cur = model.transform(data).withColumn(c, F.when(F.col(f"_known_{c}"), F.col(c))
-                                                   .otherwise(F.col("prediction"))) \
+    raw = _raw(spark, folder).select("ID", *[F.col(c).cast("double").alias(c) for c in LABS],
+                                     *[F.col(c).cast("string").alias(c) for c in FOREST_CATEGORICAL])
+    some = raw.agg(*[F.count(c).alias(c) for c in LABS + FOREST_CATEGORICAL]).first()
+    labs, cats = [c for c in LABS if some[c]], [c for c in FOREST_CATEGORICAL if some[c]]
+    cols, levels = labs + cats, {}
+    if cats:
+        indexer = StringIndexer(inputCols=cats, outputCols=[f"_{c}" for c in cats], handleInvalid="keep",
+                                stringOrderType="alphabetAsc").fit(raw)
+        levels = dict(zip(cats, indexer.labelsArray))
+        raw = indexer.transform(raw).withColumns({c: F.when(F.col(c).isNotNull(), F.col(f"_{c}")) for c in cats})
+    hidden = {c: stable_uniform(seed, "ID", F.lit(c)) * 100 < holdout_percent for c in cols}
+    cur = raw.select("ID", *[F.col(c).alias(f"_true_{c}") for c in cols],
+                     *[F.when(~hidden[c], F.col(c)).alias(c) for c in cols])
+    start = cur.agg(F.count(F.lit(1)).alias("n"), *[F.count(c).alias(f"n_{c}") for c in cols],
+                    *[F.median(c).alias(c) for c in labs], *[F.mode(c, True).alias(c) for c in cats],
+                    *[F.var_pop(c).alias(f"v_{c}") for c in labs]).first()
+    cur = cur.select("*", *[F.col(c).isNotNull().alias(f"_known_{c}") for c in cols]).withColumns(
+        {c: F.coalesce(F.col(c), F.lit(float(start[c] or 0.0))) for c in cols}).checkpoint()
+    gaps = [c for c in cols if 0 < start[f"n_{c}"] < start["n"]]
+    moved_before = math.inf
+    for _ in range(rounds if gaps and len(cols) > 1 else 0):
+        before = cur.withColumns({f"_was_{c}": F.col(c) for c in cols})
+        nxt = before
+        for c in gaps:
+            features = VectorAssembler(inputCols=[f"_was_{o}" for o in cols if o != c], outputCol="features")
+            forest = RandomForestRegressor if c in labs else RandomForestClassifier
+            model = forest(labelCol=c, numTrees=20, maxDepth=8, seed=seed).fit(features.transform(before.where(f"_known_{c}")))
+            nxt = model.transform(features.transform(nxt)).withColumn(
+                c, F.when(F.col(f"_known_{c}"), F.col(c)).otherwise(F.col("prediction"))) \
                 .drop("features", "prediction", "rawPrediction", "probability")
-        cur = cur.checkpoint()
-    scored = cur.join(truth, "ID")
-    rows = []
-    for c in cols:
-        held = scored.where(F.col(f"_held_{c}"))
-        if c in LABS:
-            err = held.agg(F.count(F.lit(1)).alias("n"), F.avg(F.pow(F.col(c) - F.col(f"_true_{c}"), 2)).alias("mse"),
-                           F.var_pop(f"_true_{c}").alias("v")).collect()[0]
-            nrmse = math.sqrt(err["mse"] / err["v"]) if err["n"] and err["v"] else None
-            rows.append(dict(column=c, kind="numeric", n_missing=n_missing[c], n_holdout=err["n"], nrmse=nrmse))
-        else:
-            err = held.agg(F.count(F.lit(1)).alias("n"),
-                           F.avg((F.col(c) != F.col(f"_true_{c}")).cast("double")).alias("pfc")).collect()[0]
-            rows.append(dict(column=c[:-2], kind="categorical", n_missing=n_missing[c], n_holdout=err["n"],
-                             misclassified_share=err["pfc"]))
-    return small_frame(spark, rows, "column string, kind string, n_missing bigint, n_holdout bigint, nrmse double, "
-                                    "misclassified_share double")
+        nxt = nxt.checkpoint()
+        steps = [F.pow(F.col(c) - F.col(f"_was_{c}"), 2) / (start[f"v_{c}"] or 1.0) if c in labs
+                 else (F.col(c) != F.col(f"_was_{c}")).cast("double") for c in gaps]
+        moved = nxt.agg(F.avg(sum(steps, F.lit(0.0)))).first()[0]
+        if moved >= moved_before:
+            break
+        cur, moved_before = nxt.drop(*[f"_was_{c}" for c in cols]), moved
+
+    held = {c: F.col(f"_true_{c}").isNotNull() & ~F.col(f"_known_{c}") for c in cols}
+    wrong = {c: F.avg(F.when(held[c], F.pow(F.col(c) - F.col(f"_true_{c}"), 2))) if c in labs
+             else F.avg(F.when(held[c], (F.col(c) != F.col(f"_true_{c}")).cast("double"))) for c in cols}
+    errors = cur.agg(F.count(F.lit(1)), *[e.alias(c) for c, e in wrong.items()],
+                     *[F.var_pop(F.when(held[c], F.col(f"_true_{c}"))).alias(f"v_{c}") for c in labs]).first()
+    nrmse = {c: math.sqrt(errors[c] / errors[f"v_{c}"]) for c in labs if errors[c] is not None and errors[f"v_{c}"]}
+    shares = {c: errors[c] for c in cats if errors[c] is not None}
+
+    def filled(c: str) -> Column:
+        if c not in cols:
+            return F.lit(None).cast("double" if c in LABS else "string").alias(c)
+        value = F.coalesce(F.col(f"_true_{c}"), F.col(c))
+        return (value if c in labs else F.array(*[F.lit(v) for v in levels[c]])[value.cast("int")]).alias(c)
+
+    def by_column(values: dict) -> Column:
+        pairs = [F.lit(v) for pair in values.items() for v in pair]
+        return F.create_map(*pairs).cast("map<string,double>")
+
+    return cur.select("ID", *[filled(c) for c in LABS + FOREST_CATEGORICAL],
+                      F.array_compact(F.array(*[F.when(F.col(f"_true_{c}").isNull(), F.lit(c)) for c in cols])).alias("imputed"),
+                      by_column(nrmse).alias("nrmse"), by_column(shares).alias("misclassified_share"))

@@ -57,13 +57,22 @@ def movement_vectors(bars: DataFrame) -> DataFrame:
     return slots.select("ticker", array_to_vector(vec).alias("features"))
 
 
+def _different(vecs: DataFrame) -> int:
+    """Number of different movement vectors; MLlib's k-means can't form more clusters than that."""
+    return vecs.select(vector_to_array("features")).distinct().count()
+
+
 def elbow(spark: SparkSession, folder: str, k_min: int = 2, k_max: int = 20, seed: int = 42) -> DataFrame:
-    """Within-cluster sum of squares of k-means on the movement vectors for each k (capped by the ticker count)."""
+    """Within-cluster sum of squares of k-means on the movement vectors for each k.
+
+    Where k exceeds the number of different tickers, each forms its own cluster and nothing is left within.
+    """
     vecs = movement_vectors(_bars(spark, folder)).persist()
-    n = vecs.count()
+    points = max(_different(vecs), 2)
     rows = []
-    for k in range(k_min, min(k_max, n) + 1):
-        model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vecs)
+    for k in range(k_min, k_max + 1):
+        if k <= max(points, k_min):
+            model = KMeans(k=min(k, points), seed=seed, maxIter=50, featuresCol="features").fit(vecs)
         rows.append((k, float(model.summary.trainingCost), len(model.clusterCenters())))
     vecs.unpersist()
     return spark.createDataFrame(rows, "k int, inertia double, n_clusters int")
@@ -78,17 +87,18 @@ def cluster_series(spark: SparkSession, folder: str, k: int = 5, pca_components:
     """
     bars = _bars(spark, folder)
     vecs = movement_vectors(bars).persist()
-    n = vecs.count()
+    days = bars.select("Date").distinct().count()
     feats = "features"
     if pca_components:
-        pca = PCA(k=min(pca_components, n), inputCol="features", outputCol="pcs").fit(vecs)
+        pca = PCA(k=min(pca_components, days), inputCol="features", outputCol="pcs").fit(vecs)
         vecs = pca.transform(vecs)
         feats = "pcs"
-    model = KMeans(k=min(k, n), seed=seed, maxIter=50, featuresCol=feats, predictionCol="cluster").fit(vecs)
+    clusters = max(min(k, _different(vecs)), 2)
+    model = KMeans(k=clusters, seed=seed, maxIter=50, featuresCol=feats, predictionCol="cluster").fit(vecs)
     assigned = model.transform(vecs).select("ticker", "cluster")
     centres = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(model.clusterCenters())],
                                     "cluster int, centre array<double>")
-    mv = movements(bars).join(F.broadcast(assigned), "ticker")
+    mv = movements(bars).join(assigned, "ticker")
     means = mv.groupBy("cluster").agg(F.count_distinct("ticker").alias("n_tickers"),
                                       F.avg("movement").alias("mean_movement"),
                                       F.avg(F.abs("movement")).alias("mean_abs_movement"),
