@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halyard.functions.porter import stem
+from halyard.operators import neighbours
 from halyard.plans import embeddings, sms
 from tests.helpers import folder
 
@@ -113,3 +114,17 @@ def test_phrase_patterns(spark, tmp_path):
     assert got[("ham", "noun", "beautiful gardens")] == 2
     assert got[("ham", "verb", "love")] == 2
     assert got[("spam", "verb", "call now")] == 1
+
+
+def test_neighbours_of_many_rows_take_bounded_memory(monkeypatch):
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(0, 9, (700, 3)).astype(float), rng.integers(0, 9, (500, 3)).astype(float)
+    sizes, measure = [], neighbours.distances
+    monkeypatch.setattr(neighbours, "DISTANCES", 20_000)
+    monkeypatch.setattr(neighbours, "distances", lambda a, b: sizes.append(len(a) * len(b)) or measure(a, b))
+    row, ref, gap = map(np.concatenate, zip(*neighbours.closest(x, y, 4)))
+    every = measure(x, y)
+    assert max(sizes) <= 20_000
+    assert row.tolist() == np.repeat(np.arange(700), 4).tolist()
+    assert ref.tolist() == np.argsort(every, axis=1, kind="stable")[:, :4].ravel().tolist()
+    assert gap.tolist() == every[row, ref].tolist()
