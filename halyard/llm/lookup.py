@@ -12,8 +12,8 @@ terabytes, raise ``BLOCK_BYTES`` with the memory of the executors to keep the nu
 
 from __future__ import annotations
 
-import io
 import os
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,26 +27,33 @@ from halyard.llm.text import slices
 BLOCK_BYTES = 8 << 20
 #: Ranges of keys for each block, at least.
 RANGES = 4
+#: Type and length of a packed array.
+HEADER = struct.Struct("<8sq")
 
 Arrays = list[np.ndarray]
 
 
 def pack(arrays: Arrays) -> bytes:
-    """Arrays as compressed bytes; the bytes of numbers are regrouped by significance, which compresses well."""
-    out = io.BytesIO()
+    """Arrays as compressed bytes; the bytes of numbers are regrouped by significance, which compresses well.
+
+    Most packed arrays are short, so each has a plain header of a few bytes.
+    """
+    parts = []
     for array in arrays:
         planes = np.ascontiguousarray(array).view(np.uint8).reshape(len(array), array.itemsize).T
-        np.save(out, np.array([array.dtype.str]))
-        np.save(out, np.ascontiguousarray(planes))
-    return zstandard.ZstdCompressor(level=1).compress(out.getvalue())
+        parts += [HEADER.pack(array.dtype.str.encode(), len(array)), planes.tobytes()]
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(parts))
 
 
 def unpack(data: bytes) -> Arrays:
     """The arrays of ``pack``."""
-    source, arrays = io.BytesIO(zstandard.ZstdDecompressor().decompress(data)), []
-    while source.tell() < len(source.getbuffer()):
-        kind = np.load(source)[0]
-        arrays.append(np.ascontiguousarray(np.load(source).T).view(kind).ravel())
+    data, arrays, at = zstandard.ZstdDecompressor().decompress(data), [], 0
+    while at < len(data):
+        name, length = HEADER.unpack_from(data, at)
+        kind = np.dtype(name.rstrip(b"\0").decode())
+        planes = np.frombuffer(data, np.uint8, length * kind.itemsize, at + HEADER.size).reshape(kind.itemsize, length)
+        arrays.append(np.array(planes.T, order="C").view(kind).ravel())
+        at += HEADER.size + planes.size
     return arrays
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from halyard.llm import substrings
+from halyard.llm import lookup, substrings
 
 
 def plain_removal(rows):
@@ -40,3 +40,11 @@ def test_substrings(spark, table, request):
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     found = Counter(map(tuple, ([r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)] for r in substrings.without_substrings(docs).collect())))
     assert found == Counter(plain_removal(rows))
+
+
+def test_short_arrays_are_packed_in_few_bytes():
+    arrays = [np.arange(3, dtype=np.uint64), np.zeros(0, np.int64), np.array([True, False]), np.array([1.5, -2.0])]
+    packed = lookup.pack(arrays)
+    assert len(packed) < 100
+    for before, after in zip(arrays, lookup.unpack(packed), strict=True):
+        assert after.dtype == before.dtype and after.tolist() == before.tolist()
