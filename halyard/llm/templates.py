@@ -153,6 +153,7 @@ def with_dropped(rows: DataFrame, lines: DataFrame, found: DataFrame) -> DataFra
     """``rows`` with the array ``dropped`` of their text in ``found``, null if it has none.
 
     Texts with a large share of all copies are few, so theirs are broadcast and the copies are dealt out by row number.
+    All others are joined by a shuffle even if they seem small: lists of lines take far more memory than their files do.
     """
     copies = lines.groupBy("text_key").agg(F.count("*").alias("rows"))
     frequent = copies.where(F.col("rows") > HOT_SHARE * lines.count()).select("text_key")
@@ -162,7 +163,7 @@ def with_dropped(rows: DataFrame, lines: DataFrame, found: DataFrame) -> DataFra
     dealt = rows.join(F.broadcast(frequent), "text_key", "left").select(
         "row", "known", known.alias("frequent"), F.when(known, F.monotonically_increasing_id()).otherwise(F.col("text_key")).alias("text_key")
     )
-    joined = dealt.join(found.withColumn("frequent", F.lit(False)), ["text_key", "frequent"], "left")
+    joined = dealt.join(found.withColumn("frequent", F.lit(False)).hint("merge"), ["text_key", "frequent"], "left")
     own = F.when(F.size("known") > 0, F.col("known"))
     return joined.select("row", F.coalesce(own, "dropped").alias("dropped"))
 

@@ -107,6 +107,12 @@ def test_template_lines_beside_many_copies(spark):
     assert found == {i: text.replace(line + "\n", "") for i, text in rows}
 
 
+def test_small_lists_of_lines_are_joined_like_large_ones(documents, capsys):
+    templates.without_templates(documents).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [text_key" in plan and plan.count("BroadcastHashJoin") == 1  # only frequent texts are broadcast
+
+
 @pytest.mark.parametrize("table", ["odd", "documents"])
 def test_one_of_each_class_stays(table, request):
     docs = request.getfixturevalue(table)
