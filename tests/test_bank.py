@@ -62,3 +62,17 @@ def test_logit_matches_numpy(spark):
             break
     np.testing.assert_allclose(got.loc["intercept", "coef"], b[0], rtol=1e-5)
     np.testing.assert_allclose(got.loc["duration", "coef"], b[3], rtol=1e-5)
+
+
+def test_predictions_are_made_once_for_all_metrics(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        made.add(1)
+        return i / 100
+
+    rows = spark.range(100).select((F.col("id") % 3 == 0).cast("double").alias("label"), score.asNondeterministic()("id").alias("score"))
+    got = bank._metrics(rows.withColumn("prediction", (F.col("score") >= 0.5).cast("double")), "made up", "score")
+    assert made.value == 100
+    assert got["n_test"] == 100 and got["accuracy"] == pytest.approx(50 / 100, abs=0.02)
