@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -128,3 +130,29 @@ def test_neighbours_of_many_rows_take_bounded_memory(monkeypatch):
     assert row.tolist() == np.repeat(np.arange(700), 4).tolist()
     assert ref.tolist() == np.argsort(every, axis=1, kind="stable")[:, :4].ravel().tolist()
     assert gap.tolist() == every[row, ref].tolist()
+
+
+def test_comparing_many_rows_holds_few_distances():
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(2_000, 8)), rng.normal(size=(5_000, 8))
+    tracemalloc.start()
+    found = sum(len(row) for row, _, _ in neighbours.closest(x, y, 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 10_000
+    assert peak < 60e6
+
+
+def test_few_cells_are_visited_and_none_that_holds_a_neighbour():
+    rng = np.random.default_rng(5)
+    refs = np.vstack([rng.normal(size=(6_000, 3)), np.ones((50, 3))])
+    x, pivots, k = np.vstack([rng.normal(size=(300, 3)), np.ones((1, 3))]), np.vstack([refs[:62], refs[-2:]]), 6
+    gaps = neighbours.distances(refs, pivots)
+    cell = gaps.argmin(1)
+    own = [np.sort(gaps[cell == c, c]) for c in range(64)]
+    far, near = [np.array([g[at] if len(g) > max(at, 0) else none for g in own]) for at, none in ((-1, -np.inf), (k - 1, np.inf))]
+    between = np.linalg.norm(pivots[:, None] - pivots[None], axis=2)
+    visited = neighbours.may_hold(x, refs[:2_000], pivots, between, far, near, k)
+    nearest = np.argsort(neighbours.distances(x, refs), axis=1, kind="stable")[:, :k]
+    assert visited[np.arange(len(x))[:, None], cell[nearest]].all()
+    assert visited.mean() < 0.2
