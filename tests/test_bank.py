@@ -46,6 +46,19 @@ def test_smote_laws(spark):
     assert out.where(~F.col("synthetic")).count() == len(raw)
 
 
+def test_smote_searches_neighbours_once(spark, tmp_path):
+    # Made-up calls for the test: subscribers lie on a line, so each synthetic one lies on it as well.
+    n = np.arange(60)
+    calls = pd.DataFrame({c: ["a"] * 60 for c in bank.CATEGORICAL} | {c: 10 * n + i for i, c in enumerate(bank.NUMERIC)})
+    calls.assign(y=np.where(n < 20, "yes", "no")).to_parquet(tmp_path / "bank_calls.parquet")
+    out = bank.smote(spark, str(tmp_path))
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("FlatMapCoGroups") == 1
+    synthetic = out.where("synthetic").toPandas()
+    assert len(synthetic) == 20
+    for i, c in enumerate(bank.NUMERIC):
+        np.testing.assert_allclose(synthetic[c], synthetic["age"] + i)
+
+
 def test_logit_matches_numpy(spark):
     got = bank.logit(spark, folder("sf0.01")).toPandas().set_index("term")
     raw = pd.read_parquet(f"{folder('sf0.01')}/bank_calls.parquet")
